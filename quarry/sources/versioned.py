@@ -1,0 +1,145 @@
+"""Append-only versioned folders for tables that change over time.
+
+Plain Parquet folders cannot delete rows, and rewriting files in place would
+leave readers looking at a half-written table.  A versioned folder keeps its
+data in immutable sub-folders and lists the live ones in numbered JSON
+manifests::
+
+    <root>/_log/00000000000000000003.json   {"version": 3, "parts": {...}, "meta": {...}}
+    <root>/<part>/seg=<id>/...                data written once, never modified
+
+A commit writes the next manifest with Hadoop's create-if-absent, so two
+writers cannot both commit the same version, and readers always see a complete
+version: the highest-numbered manifest.  Dropping rows (retention, replacing a
+keyed row, replacing an export) only removes folders from the next manifest;
+files stay where they are until an operator reclaims space, which keeps every
+earlier version readable.
+
+The manifest is a few kilobytes per version; the data itself is only ever
+written and read by Spark jobs.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+LOG_DIR = "_log"
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed the same version first."""
+
+
+@dataclass
+class Version:
+    """One committed state of a versioned folder."""
+
+    version: int
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    meta: dict = field(default_factory=dict)
+
+    def folders(self, part: str) -> list[str]:
+        return list(self.parts.get(part, []))
+
+
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, fs, hpath = _jvm_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _log_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{LOG_DIR}/{version:020d}.json"
+
+
+def latest(spark: SparkSession, root: str) -> Version | None:
+    """The newest committed version of ``root``, or None when there is none."""
+    jvm, fs, log = _jvm_fs(spark, f"{root.rstrip('/')}/{LOG_DIR}")
+    if not fs.exists(log):
+        return None
+    best = -1
+    for status in fs.listStatus(log):
+        name = status.getPath().getName()
+        if name.endswith(".json") and name[:-5].isdigit():
+            best = max(best, int(name[:-5]))
+    if best < 0:
+        return None
+    _, fs2, hpath = _jvm_fs(spark, _log_path(root, best))
+    stream = fs2.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    doc = json.loads("\n".join(lines))
+    return Version(version=doc["version"], parts=doc.get("parts", {}), meta=doc.get("meta", {}))
+
+
+def commit(spark: SparkSession, root: str, version: Version) -> Version:
+    """Write ``version`` as the next manifest; fails if it already exists."""
+    _, fs, hpath = _jvm_fs(spark, _log_path(root, version.version))
+    text = json.dumps({"version": version.version, "parts": version.parts, "meta": version.meta}, sort_keys=True)
+    try:
+        out = fs.create(hpath, False)
+    except Exception as exc:  # the JVM raises FileAlreadyExistsException
+        raise ConcurrentCommitError(f"version {version.version} of {root} already committed") from exc
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return version
+
+
+def new_folder(root: str, part: str, version: int) -> str:
+    """A fresh, never-used data folder for ``part`` in the given version."""
+    return f"{root.rstrip('/')}/{part}/seg={version:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def list_partition_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Partition sub-folders (``key=value``) directly under ``folder``; empty
+    when the folder is missing or was written from no rows."""
+    _, fs, hpath = _jvm_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    subs = [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory() and "=" in s.getPath().getName()]
+    return sorted(subs)
+
+
+def folder_bytes(spark: SparkSession, folders: list[str]) -> int:
+    """Total size of the data files under the given folders."""
+    total = 0
+    for folder in folders:
+        _, fs, hpath = _jvm_fs(spark, folder)
+        if fs.exists(hpath):
+            total += int(fs.getContentSummary(hpath).getLength())
+    return total
+
+
+def read_folders(spark: SparkSession, root: str, part: str, folders: list[str], schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read the listed data folders of ``part`` with a fixed schema.
+
+    Partition folders (``seg=...``, ``fetch_date=...``) are discovered under
+    ``<root>/<part>`` and appear as extra columns; callers select the columns
+    they need.
+    """
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", f"{root.rstrip('/')}/{part}")
+    if fmt == "parquet":
+        return reader.schema(schema).parquet(*folders)
+    raise ValueError(f"unsupported format {fmt}")
