@@ -1,0 +1,87 @@
+"""Keyed snapshot tables maintained by streaming sinks.
+
+A snapshot is one part of a versioned folder (see
+:mod:`quarry.sources.versioned`); each micro-batch commits a new version.
+When a day column is given, the snapshot is partitioned by it and a batch
+rewrites only the days it touches.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarry.sources import versioned
+
+_DAY_DIR = re.compile(r"day=(\d{4}-\d{2}-\d{2})$")
+
+
+def read_snapshot(spark: SparkSession, root: str, part: str, schema: StructType) -> DataFrame:
+    v = versioned.latest(spark, root)
+    folders = v.folders(part) if v else []
+    return versioned.read_folders(spark, root, part, folders, schema).select(*schema.names)
+
+
+def _commit_part(spark: SparkSession, root: str, part: str, rows: DataFrame, day_col: str | None, keep_folders, meta=None):
+    v = versioned.latest(spark, root)
+    number = (v.version + 1) if v else 0
+    parts = {p: list(fs) for p, fs in (v.parts.items() if v else [])}
+    folder = versioned.new_folder(root, part, number)
+    if day_col:
+        rows.withColumn("day", F.to_date(day_col)).write.mode("errorifexists").partitionBy("day").parquet(folder)
+        written = versioned.list_partition_folders(spark, folder)
+    else:
+        rows.write.mode("errorifexists").parquet(folder)
+        written = [folder]
+    parts[part] = list(keep_folders) + written
+    versioned.commit(spark, root, versioned.Version(number, parts, dict((v.meta if v else {}), **(meta or {}))))
+
+
+def replace_keys(
+    spark: SparkSession,
+    root: str,
+    part: str,
+    updates: DataFrame,
+    keys: list[str],
+    schema: StructType,
+    day_col: str | None = None,
+    pick_latest_by: list[str] | None = None,
+    meta: dict | None = None,
+) -> None:
+    """Merge ``updates`` into the snapshot ``part``: rows of updated keys are
+    replaced.  With ``pick_latest_by`` the stored and the new row of a key
+    compete and the greater ``pick_latest_by`` value wins, so an older update
+    never replaces a newer row."""
+    v = versioned.latest(spark, root)
+    folders = v.folders(part) if v else []
+    updates = updates.select(*schema.names)
+    touched_days = None
+    if day_col and folders:
+        touched_days = {r[0].isoformat() for r in updates.select(F.to_date(day_col)).distinct().collect() if r[0]}
+        affected = [f for f in folders if (m := _DAY_DIR.search(f)) and m.group(1) in touched_days]
+        keep = [f for f in folders if f not in affected]
+    else:
+        affected, keep = folders, []
+    old = versioned.read_folders(spark, root, part, affected, schema).select(*schema.names)
+    if pick_latest_by:
+        both = old.unionByName(updates)
+        win = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in pick_latest_by])
+        merged = both.withColumn("_rn", F.row_number().over(win)).where("_rn = 1").drop("_rn")
+    else:
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    _commit_part(spark, root, part, merged, day_col, keep, meta)
+
+
+def replace_rows_of(
+    spark: SparkSession, root: str, part: str, rows: DataFrame, group_keys: list[str], touched: DataFrame, schema: StructType
+) -> None:
+    """Replace every row whose ``group_keys`` appear in ``touched`` by
+    ``rows`` (which hold the new rows of exactly those groups)."""
+    v = versioned.latest(spark, root)
+    folders = v.folders(part) if v else []
+    old = versioned.read_folders(spark, root, part, folders, schema).select(*schema.names)
+    merged = old.join(touched.select(*group_keys).distinct(), group_keys, "left_anti").unionByName(rows.select(*schema.names))
+    _commit_part(spark, root, part, merged, None, [])
