@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,11 +91,23 @@ def coefficients(spark, model: LogisticRegressionModel, features) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def score(model: LogisticRegressionModel, features) -> F.Column:
+    """The model's linear score, intercept + w . x, as a column expression."""
+    total = F.lit(float(model.intercept))
+    for name, w in zip(features, model.coefficients.toArray()):
+        total = total + F.lit(float(w)) * F.col(name).cast("double")
+    return total
+
+
 def predict(model: LogisticRegressionModel, df: DataFrame, features, keep=("row_id",)) -> DataFrame:
-    """Probability of class 1 and the predicted class (1 when above 0.5)."""
-    scored = model.transform(assemble(df, features))
-    p1 = vector_to_array("probability")[1]
-    return scored.select(*keep, p1.alias("probability"), F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+    """Probability of class 1 (the logistic of the linear score) and the
+    predicted class, 1 when the probability is above 0.5.
+
+    Scoring is a plain column expression built from the fitted coefficients,
+    so it runs inside whole-stage code generation without shipping the model.
+    """
+    p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-score(model, features)))
+    return df.select(*keep, p1.alias("probability"), F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
 
 
 def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.sampling import sample_n
 from quarry.sources.csv import read_csv, write_csv
+from quarry.sources.tables import load_table
 
 SAMPLE_SIZE = 200
 SEED = 42
@@ -26,3 +27,8 @@ def sample_export(spark: SparkSession, csv_in: str, csv_out: str, n: int = SAMPL
     sample = sample_n(read_csv(spark, csv_in), n, seed).cache()
     written = write_csv(sample.orderBy("sample_index").drop("sample_index"), csv_out, single_file=True)
     return SampleExport(sample, written)
+
+
+def admissions_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable uniform sample of 200 admissions from the Parquet table."""
+    return sample_n(load_table(spark, folder, "admissions"), SAMPLE_SIZE, SEED)

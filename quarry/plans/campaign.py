@@ -81,16 +81,6 @@ def response_model(bank: DataFrame, test: float = TEST_SHARE, seed: int = SEED)
     return ResponseModel(C.classification_report(scored), model, features, cleaned.nulls_before, cleaned.nulls_after, split)
 
 
-def rule_predictions(bank: DataFrame, min_duration: int = 600) -> DataFrame:
-    """Label (y is 'yes') and a rule-based prediction (call longer than
-    ``min_duration`` seconds) for scoring metrics without a model."""
-    return bank.select(
-        "row_id",
-        (F.col("y") == "yes").cast("int").alias("label"),
-        (F.col("duration") > min_duration).cast("int").alias("prediction"),
-    )
-
-
 def campaign_response_model(spark: SparkSession, folder: str) -> DataFrame:
     return response_model(_bank(spark, folder)).report
 
