@@ -96,11 +96,6 @@ READING_FIELDS = (
 _MAX_EPOCH_SECONDS = 253402300799
 
 
-def _get(path: str) -> Column:
-    """The VARIANT value at ``path``; SQL NULL when the path is absent."""
-    return F.expr(f"variant_get(_v, '{path}')")
-
-
 def _kind(path: str) -> Column:
     """JSON type name at ``path``: 'BIGINT', 'DECIMAL(4,2)', 'STRING', 'VOID'
     (JSON null), 'OBJECT<...>', 'ARRAY<...>' ...; SQL NULL when absent."""
@@ -130,8 +125,19 @@ def _sun_text(seconds: Column) -> Column:
     return F.date_format(F.timestamp_seconds(seconds), "HH:mm 'UTC'")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than
+    cores (a few large files); parsing is CPU-bound.  Inputs that already
+    have enough splits, and streams, are left as they are, so no shuffle is
+    added at scale."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _with_variant(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_v", F.expr("try_parse_json(body)"))
+    return spread(raw).withColumn("_v", F.expr("try_parse_json(body)"))
 
 
 def _typed_fields(df: DataFrame) -> DataFrame:
@@ -250,13 +256,26 @@ def classify_responses(raw: DataFrame) -> DataFrame:
     ``status``, ``body``, ``reason`` and the sixteen :data:`READING_FIELDS`.
     """
     df = _typed_fields(_with_variant(raw.select("request_id", "status", "body", "fetched_at")))
-    return df.select(
-        "request_id",
-        "status",
-        "body",
+    row = F.struct(
+        F.col("request_id"),
+        F.col("status"),
+        F.col("body"),
         _reason(df).alias("reason"),
         *_reading_columns(),
     )
+    return _parse_once(df, row)
+
+
+def _parse_once(df: DataFrame, row: Column) -> DataFrame:
+    """Emit ``row`` as the output columns through a one-element ``inline``.
+
+    Catalyst pushes filters down through projections by substituting the
+    projected expressions, which would copy the JSON parse into the filter
+    once per field reference.  Columns produced by a generator cannot be
+    substituted, so a later filter on ``reason`` or ``city`` stays above the
+    single parse.
+    """
+    return df.select(F.inline(F.array(row)))
 
 
 def parse_readings(raw: DataFrame) -> DataFrame:
@@ -270,4 +289,4 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     """
     df = _typed_fields(_with_variant(raw.select("request_id", "status", "body", "fetched_at")))
     df = df.where((F.col("status") == 200) & F.coalesce(F.col("_is_object"), F.lit(False)))
-    return df.select("request_id", *_reading_columns())
+    return _parse_once(df, F.struct(F.col("request_id"), *_reading_columns()))

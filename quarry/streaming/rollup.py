@@ -60,8 +60,10 @@ def run_hourly_rollup(spark: SparkSession, landing: str, target: str, checkpoint
     """Start the rollup stream into the snapshot folder ``target``."""
 
     def merge(batch, batch_id):
+        batch = batch.persist()
         replace_keys(batch.sparkSession, target, PART, batch, ["city", "hour"], STATE_SCHEMA, day_col="hour",
                      meta={"last_batch": batch_id})
+        batch.unpersist()
 
     partials = hourly_partials(valid_stream(read_landed(spark, landing)))
     return start(partials.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
