@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.tables import empty_frame
+
 _FLOATING = (T.FloatType, T.DoubleType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -234,7 +236,7 @@ def histogram(df: DataFrame, column: str = "age", bins: int = 15) -> DataFrame:
     lo, hi, n, _ = _range(df, column)
     schema = "bin int, bin_start double, bin_end double, count bigint"
     if n == 0:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
@@ -279,7 +281,7 @@ def kde(df: DataFrame, column: str = "age", grid: int = 200, bins: int = 15) ->
     lo, hi, n, s = _range(df, column)
     schema = "i int, x double, density double, scaled double"
     if n == 0 or s is None or s == 0:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     h = s * n ** (-0.2)
     step = (hi - lo) / (grid - 1)
     x = F.col(column).cast("double")

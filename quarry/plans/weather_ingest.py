@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weather_json import READING_FIELDS, classify_responses, parse_readings
 from quarry.sources import readings_store as store
+from quarry.sources import versioned
 from quarry.sources.tables import load_table
 
 
@@ -40,12 +41,12 @@ def new_responses(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
     time), so only the days present in ``raw`` are read back for the check.
     """
     classified = classify_responses(raw).dropDuplicates(["request_id"]).withColumn("fetch_date", F.to_date("fetched_at"))
-    classified = store.reliable_checkpoint(classified)
+    classified = versioned.reliable_checkpoint(classified)
     days = [r[0] for r in classified.select("fetch_date").distinct().collect() if r[0] is not None]
     seen = store.read_seen_ids(spark, table, days)
     if "fetch_date" in seen.columns:
         classified = classified.join(seen, ["request_id", "fetch_date"], "left_anti")
-        classified = store.reliable_checkpoint(classified)
+        classified = versioned.reliable_checkpoint(classified)
     return classified
 
 

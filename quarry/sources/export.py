@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources import versioned
 from quarry.sources.csv import read_csv, write_csv
+from quarry.sources.tables import empty_frame
 
 _PART = "csv"
 
@@ -35,5 +36,5 @@ def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """The current export, read back with ``schema``."""
     folder = current_export_folder(spark, path)
     if folder is None:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return read_csv(spark, folder, schema=schema)

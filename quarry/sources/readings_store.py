@@ -138,21 +138,6 @@ def read_seen_ids(spark: SparkSession, table: str, dates: list[dt.date] | None =
     return df.select("request_id", *(["fetch_date"] if folders else []))
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the cluster's checkpoint folder.
-
-    The folder comes from the session (``spark.checkpoint.dir``); it must be
-    shared storage visible to every executor.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before numbering rows")
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame, int]:
     """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
@@ -162,7 +147,7 @@ def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame,
     """
     spark = batch.sparkSession
     ordered = batch.orderBy(*order_by)
-    staged = reliable_checkpoint(
+    staged = versioned.reliable_checkpoint(
         ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     )
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
@@ -307,7 +292,7 @@ def migrate_readings(spark: SparkSession, legacy: DataFrame | None, table: str)
     ensure_readings_table(spark, table)
     if legacy is None:
         return read_readings(spark, table).limit(0), 0, 0
-    converted = reliable_checkpoint(convert_legacy(legacy))
+    converted = versioned.reliable_checkpoint(convert_legacy(legacy))
     stats = converted.agg(F.count_if("_ok").alias("ok"), F.count_if(~F.col("_ok")).alias("bad")).first()
     migrated, skipped = int(stats["ok"] or 0), int(stats["bad"] or 0)
     if migrated == 0:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,3 +15,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame with ``schema`` (a StructType or a DDL string),
+    planned on the JVM side so that reading it starts no Python workers."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -28,6 +28,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quarry.sources.tables import empty_frame
+
 LOG_DIR = "_log"
 
 
@@ -138,8 +140,23 @@ def read_folders(spark: SparkSession, root: str, part: str, folders: list[str],
     they need.
     """
     if not folders:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     reader = spark.read.option("basePath", f"{root.rstrip('/')}/{part}")
     if fmt == "parquet":
         return reader.schema(schema).parquet(*folders)
     raise ValueError(f"unsupported format {fmt}")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir``); it must be
+    shared storage visible to every executor.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before materialising intermediate results")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quarry.functions.weather_json import READING_FIELDS, classify_responses
 from quarry.operators.readings import HEAT_LIMIT_C, HUMIDITY_LIMIT_PCT, WIND_LIMIT_MS
 from quarry.sources.readings_store import READINGS_SCHEMA
+from quarry.sources.versioned import reliable_checkpoint
 from quarry.streaming.landed import read_landed, start
 from quarry.streaming.snapshots import read_snapshot, replace_keys, replace_rows_of
 
@@ -64,7 +65,8 @@ def alerts_of(current: DataFrame) -> DataFrame:
 
 def _merge_current(batch: DataFrame, root: str, batch_id: int, with_alerts: bool) -> None:
     spark = batch.sparkSession
-    batch = batch.persist()
+    # Read several times below; checkpointed so the stateful stage runs once.
+    batch = reliable_checkpoint(batch)
     replace_keys(spark, root, CURRENT, batch, ["city"], CURRENT_SCHEMA, pick_latest_by=["fetched_at", "request_id"],
                  meta={"last_batch": batch_id})
     if with_alerts:
@@ -72,7 +74,6 @@ def _merge_current(batch: DataFrame, root: str, batch_id: int, with_alerts: bool
         touched = batch.select("city").distinct()
         fresh = alerts_of(current.join(touched, "city", "left_semi"))
         replace_rows_of(spark, root, ALERTS, fresh, ["city"], touched, ALERT_SCHEMA)
-    batch.unpersist()
 
 
 def run_latest_upsert(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.weather_json import classify_responses
+from quarry.sources.versioned import reliable_checkpoint
 from quarry.streaming.landed import read_landed, start
 from quarry.streaming.snapshots import read_snapshot, replace_keys
 
@@ -60,10 +61,12 @@ def run_hourly_rollup(spark: SparkSession, landing: str, target: str, checkpoint
     """Start the rollup stream into the snapshot folder ``target``."""
 
     def merge(batch, batch_id):
-        batch = batch.persist()
+        # The merge reads the batch more than once; a reliable checkpoint
+        # keeps it from re-running the stateful stage and survives a lost
+        # executor.
+        batch = reliable_checkpoint(batch)
         replace_keys(batch.sparkSession, target, PART, batch, ["city", "hour"], STATE_SCHEMA, day_col="hour",
                      meta={"last_batch": batch_id})
-        batch.unpersist()
 
     partials = hourly_partials(valid_stream(read_landed(spark, landing)))
     return start(partials.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)

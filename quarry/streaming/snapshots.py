@@ -25,16 +25,23 @@ def read_snapshot(spark: SparkSession, root: str, part: str, schema: StructType)
     return versioned.read_folders(spark, root, part, folders, schema).select(*schema.names)
 
 
-def _commit_part(spark: SparkSession, root: str, part: str, rows: DataFrame, day_col: str | None, keep_folders, meta=None):
+def _commit_part(spark: SparkSession, root: str, part: str, rows: DataFrame, keys: list[str], day_col: str | None,
+                 keep_folders, meta=None):
     v = versioned.latest(spark, root)
     number = (v.version + 1) if v else 0
     parts = {p: list(fs) for p, fs in (v.parts.items() if v else [])}
     folder = versioned.new_folder(root, part, number)
+    # Micro-batches run without adaptive execution, so the file layout is set
+    # here: a fixed number of output tasks, each writing a key range (day
+    # first), keeps the file count bounded per version instead of growing
+    # with the number of input files; a big day spreads over several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if day_col:
-        rows.withColumn("day", F.to_date(day_col)).write.mode("errorifexists").partitionBy("day").parquet(folder)
+        dated = rows.withColumn("day", F.to_date(day_col)).repartitionByRange(n, "day", *keys)
+        dated.write.mode("errorifexists").partitionBy("day").parquet(folder)
         written = versioned.list_partition_folders(spark, folder)
     else:
-        rows.write.mode("errorifexists").parquet(folder)
+        rows.repartition(n, *keys).write.mode("errorifexists").parquet(folder)
         written = [folder]
     parts[part] = list(keep_folders) + written
     versioned.commit(spark, root, versioned.Version(number, parts, dict((v.meta if v else {}), **(meta or {}))))
@@ -72,7 +79,7 @@ def replace_keys(
         merged = both.withColumn("_rn", F.row_number().over(win)).where("_rn = 1").drop("_rn")
     else:
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    _commit_part(spark, root, part, merged, day_col, keep, meta)
+    _commit_part(spark, root, part, merged, keys, day_col, keep, meta)
 
 
 def replace_rows_of(
@@ -84,4 +91,4 @@ def replace_rows_of(
     folders = v.folders(part) if v else []
     old = versioned.read_folders(spark, root, part, folders, schema).select(*schema.names)
     merged = old.join(touched.select(*group_keys).distinct(), group_keys, "left_anti").unionByName(rows.select(*schema.names))
-    _commit_part(spark, root, part, merged, None, [])
+    _commit_part(spark, root, part, merged, group_keys, None, [])
