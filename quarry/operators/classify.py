@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.sources.readings_store import assign_ids
+from quarry.sources.tables import small_frame
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -23,20 +24,26 @@ def label_codes(df: DataFrame, columns) -> DataFrame:
     0..k-1 in sorted value order per column (strings by bytes, numbers
     numerically).
 
-    The distinct values of all columns are numbered in one dense, ordered
-    numbering (a range-partitioned sort, never a single-partition window);
-    each column's codes start at its first number.
+    One scan emits a (column, value) pair per row and column, and one
+    distinct (combined map-side) keeps each pair once.  The distinct values
+    of all columns are then numbered in one dense, ordered numbering (a
+    range-partitioned sort, never a single-partition window); each column's
+    codes start at its first number.
     """
-    parts = None
+    pairs = []
     for c in columns:
         numeric = isinstance(df.schema[c].dataType, _NUMERIC)
-        vals = df.where(F.col(c).isNotNull()).select(
+        pairs.append(F.struct(
             F.lit(c).alias("column"),
             (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("s"),
             (F.col(c).cast("decimal(38,10)") if numeric else F.lit(None).cast("decimal(38,10)")).alias("d"),
-        ).distinct()
-        parts = vals if parts is None else parts.unionByName(vals)
-    numbered, _ = assign_ids(parts, 0, ["column", "d", "s"])
+        ))
+    values = (
+        df.select(F.inline(F.array(*pairs)))
+        .where(F.col("s").isNotNull() | F.col("d").isNotNull())
+        .distinct()
+    )
+    numbered, _ = assign_ids(values, 0, ["column", "d", "s"])
     first = numbered.groupBy("column").agg(F.min("id").alias("first"))
     return numbered.join(first, "column").select("column", "s", "d", (F.col("id") - F.col("first")).cast("int").alias("code"))
 
@@ -88,7 +95,7 @@ def coefficients(spark, model: LogisticRegressionModel, features) -> DataFrame:
     """One row per term: each feature's coefficient, then the intercept."""
     rows = [(f, float(w)) for f, w in zip(features, model.coefficients.toArray())]
     rows.append(("intercept", float(model.intercept)))
-    return spark.createDataFrame(rows, "term string, coefficient double")
+    return small_frame(spark, rows, "term string, coefficient double")
 
 
 def score(model: LogisticRegressionModel, features) -> F.Column:
@@ -147,4 +154,4 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
         rows.append(("macro avg", *[sum(x[i] for x in per_class) / k for i in range(3)], total))
         w = sum(x[3] for x in per_class)
         rows.append(("weighted avg", *[ratio(sum(x[i] * x[3] for x in per_class), w) for i in range(3)], total))
-    return spark.createDataFrame(rows, "row_label string, precision double, recall double, f1_score double, support bigint")
+    return small_frame(spark, rows, "row_label string, precision double, recall double, f1_score double, support bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.tables import empty_frame
+from quarry.sources.tables import empty_frame, small_frame
 
 _FLOATING = (T.FloatType, T.DoubleType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -207,7 +207,7 @@ def box_stats(df: DataFrame, column: str = "age") -> DataFrame:
         "n_low_outliers bigint, n_high_outliers bigint"
     )
     if q is None:
-        return spark.createDataFrame([(None, None, None, None, None, None, 0, 0)], schema)
+        return small_frame(spark, [(None, None, None, None, None, None, 0, 0)], schema)
     q1, med, q3 = q
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
@@ -220,7 +220,7 @@ def box_stats(df: DataFrame, column: str = "age") -> DataFrame:
         F.count_if(x < F.lit(lw)).alias("lo"),
         F.count_if(x > F.lit(uw)).alias("hi"),
     ).first()
-    return spark.createDataFrame([(q1, med, q3, iqr, lw, uw, int(counts["lo"]), int(counts["hi"]))], schema)
+    return small_frame(spark, [(q1, med, q3, iqr, lw, uw, int(counts["lo"]), int(counts["hi"]))], schema)
 
 
 def _range(df: DataFrame, column: str):

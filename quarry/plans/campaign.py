@@ -17,6 +17,7 @@ from quarry.operators import classify as C
 from quarry.operators import profile as Pr
 from quarry.operators import sampling as S
 from quarry.sources.tables import load_table
+from quarry.sources.versioned import reliable_checkpoint
 
 # Sparse contact columns dropped before analysis.
 SPARSE_COLUMNS = ("contact", "poutcome")
@@ -73,6 +74,9 @@ def response_model(bank: DataFrame, test: float = TEST_SHARE, seed: int = SEED)
     """Clean, encode, scale, split by class, fit, and report on the test rows."""
     cleaned = clean_campaign(bank)
     frame, features = model_frame(cleaned.cleaned)
+    # The split and the fit read the frame many times; a reliable checkpoint
+    # builds it once (cleaning, encoding and scaling) and cuts the lineage.
+    frame = reliable_checkpoint(frame)
     split = S.stratified_split(frame, label="label", key="row_id", test=test, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     held_out = split.where(F.col("split") == "test")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import postings as P
 from quarry.sources.tables import load_table
+from quarry.sources.tables import small_frame
 
 
 def _jobs(spark, folder):
@@ -122,7 +123,7 @@ def _save_reports(reports: dict[str, DataFrame], out_folder: str) -> DataFrame:
         path = f"{out_folder.rstrip('/')}/{name}"
         df.coalesce(1).write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, "report string, rows bigint, path string")
+    return small_frame(spark, rows, "report string, rows bigint, path string")
 
 
 def skill_demand_reports(jobs: DataFrame, bridge: DataFrame, skills: DataFrame) -> dict[str, DataFrame]:

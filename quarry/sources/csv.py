@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.tables import small_frame
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -73,4 +75,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 def rows_written(spark: SparkSession, n: int, name: str = "rows_written") -> DataFrame:
     """A one-row report of a row count."""
-    return spark.createDataFrame([(n,)], f"{name} bigint")
+    return small_frame(spark, [(n,)], f"{name} bigint")

@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources import versioned
 from quarry.functions.numeric import pretty_size
+from quarry.sources import versioned
+from quarry.sources.tables import small_frame
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -142,21 +143,22 @@ def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame,
     """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
     Returns the numbered rows (column ``id`` first) and the number of rows.
-    Works in two passes over a checkpointed, range-sorted copy of the batch;
-    the only driver-side data is one count per partition.
+    Works in two passes over a checkpointed, range-sorted copy of the batch.
+    The second pass joins each partition's starting offset, a running sum
+    over one count per partition (a table as small as the partition count),
+    so the offsets never leave the cluster; only the total reaches the driver.
     """
-    spark = batch.sparkSession
     ordered = batch.orderBy(*order_by)
     staged = versioned.reliable_checkpoint(
         ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     )
-    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, running = [], start
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets.append((int(row["_pid"]), running))
-        running += int(row["_n"])
-    total = running - start
-    offset_df = spark.createDataFrame(offsets, "_pid int, _offset long")
+    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offset_df = versioned.reliable_checkpoint(
+        counts.select("_pid", "_n", (F.lit(start) + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"))
+    )
+    total = int(offset_df.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
+    offset_df = offset_df.drop("_n")
     numbered = staged.join(F.broadcast(offset_df), "_pid").withColumn(
         "id",
         F.col("_offset") + (F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)) + F.lit(1),
@@ -355,5 +357,5 @@ def stored_table_stats(spark: SparkSession, table: str) -> DataFrame:
     """:func:`table_stats` of a readings table folder."""
     v = versioned.latest(spark, table)
     if v is None or not v.folders("readings"):
-        return spark.createDataFrame([(0, "0 bytes")], "total_rows bigint, table_size string")
+        return small_frame(spark, [(0, "0 bytes")], "total_rows bigint, table_size string")
     return table_stats(read_readings(spark, table))

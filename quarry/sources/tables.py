@@ -23,3 +23,19 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def small_frame(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few driver-side rows (report lines, coefficients),
+    built from literals so that it is planned on the JVM side and starts no
+    Python workers.  Meant for results of a handful of rows, not for data."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    rows = list(rows)
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
