@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.weather_json import READING_FIELDS, classify_responses, parse_readings
@@ -56,9 +56,15 @@ def ingest_responses(spark: SparkSession, table: str, raw: DataFrame, batch_id:
     store.ensure_readings_table(spark, table)
     fresh = new_responses(spark, table, raw)
     valid = fresh.where(F.col("reason").isNull()).select("request_id", *READING_FIELDS)
-    rejects = fresh.where(F.col("reason").isNotNull()).select("request_id", "status", "reason", "body", "fetched_at")
+    # The rejected count is observed while the rejects are written, so it
+    # costs no extra pass over the batch.
+    rejected = Observation("rejected")
+    rejects = (
+        fresh.where(F.col("reason").isNotNull())
+        .select("request_id", "status", "reason", "body", "fetched_at")
+        .observe(rejected, F.count(F.lit(1)).alias("n"))
+    )
     seen = fresh.select("request_id", "fetch_date")
-    counts = fresh.agg(F.count_if(F.col("reason").isNull()).alias("ok"), F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
     meta = {"last_batch": batch_id} if batch_id is not None else {}
     appended, n = store.append_numbered(
         spark,
@@ -68,7 +74,7 @@ def ingest_responses(spark: SparkSession, table: str, raw: DataFrame, batch_id:
         extra_parts={"rejects": (rejects, False), "seen": (seen, True)},
         meta_update=meta,
     )
-    return IngestResult(appended, n, int(counts["bad"] or 0))
+    return IngestResult(appended, n, int(rejected.get.get("n") or 0))
 
 
 def rejected_responses(raw: DataFrame) -> DataFrame:

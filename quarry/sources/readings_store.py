@@ -146,7 +146,8 @@ def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame,
     Works in two passes over a checkpointed, range-sorted copy of the batch.
     The second pass joins each partition's starting offset, a running sum
     over one count per partition (a table as small as the partition count),
-    so the offsets never leave the cluster; only the total reaches the driver.
+    so the offsets never leave the cluster; only the total reaches the
+    driver, observed while the offsets are built.
     """
     ordered = batch.orderBy(*order_by)
     staged = versioned.reliable_checkpoint(
@@ -154,10 +155,12 @@ def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame,
     )
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    observed = Observation("numbered")
     offset_df = versioned.reliable_checkpoint(
-        counts.select("_pid", "_n", (F.lit(start) + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"))
+        counts.select("_pid", (F.lit(start) + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"), "_n")
+        .observe(observed, F.sum("_n").alias("total"))
     )
-    total = int(offset_df.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
+    total = int(observed.get.get("total") or 0)
     offset_df = offset_df.drop("_n")
     numbered = staged.join(F.broadcast(offset_df), "_pid").withColumn(
         "id",

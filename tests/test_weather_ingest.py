@@ -37,7 +37,8 @@ def test_ingest_run_is_idempotent(spark, scratch):
     want = duck_rows(I.INGESTED_READINGS_SQL, "odd")
     assert_same_rows(stored, want, ordered=False)
     n_distinct = raw.select("request_id").distinct().count()
-    assert first.appended_rows + S.read_rejects(spark, table).count() == n_distinct
+    assert first.rejected_rows == S.read_rejects(spark, table).count()
+    assert first.appended_rows + first.rejected_rows == n_distinct
 
 
 def _raw(spark, rows):
