@@ -8,12 +8,13 @@ a whole set of reports and save each one as a Parquet table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import postings as P
-from quarry.sources.tables import load_table
-from quarry.sources.tables import small_frame
+from quarry.sources.tables import load_table, small_frame
 
 
 def _jobs(spark, folder):
@@ -114,15 +115,24 @@ def approx_salary_percentiles_by_role(spark: SparkSession, folder: str) -> DataF
     return P.approx_salary_percentiles_by_role(_jobs(spark, folder))
 
 
-def _save_reports(reports: dict[str, DataFrame], out_folder: str) -> DataFrame:
+def _save_reports(reports: dict[str, DataFrame], out_folder: str, parallel: int = 4) -> DataFrame:
     """Write each report to ``<out_folder>/<name>`` (a new folder each; an
-    existing one is an error) and return (report, rows) for all of them."""
+    existing one is an error) and return (report, rows) for all of them.
+
+    Reports are small, independent aggregates: their jobs are submitted
+    ``parallel`` at a time so that short jobs share the cores.  Each is
+    written as one file, and its row count is observed during the write
+    rather than read back."""
     spark = next(iter(reports.values())).sparkSession
-    rows = []
-    for name, df in reports.items():
+
+    def save(name: str, df: DataFrame) -> tuple[str, int, str]:
         path = f"{out_folder.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        written = Observation(name)
+        df.observe(written, F.count(F.lit(1)).alias("n")).coalesce(1).write.mode("errorifexists").parquet(path)
+        return name, int(written.get.get("n") or 0), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(lambda item: save(*item), reports.items()))
     return small_frame(spark, rows, "report string, rows bigint, path string")
 
 

@@ -35,3 +35,22 @@ def test_report_matches_reference_sql(spark, scale, run, sql, ordered):
     got = rows_of(run(spark, data_dir(scale)))
     want = duck_rows(sql, scale)
     assert_same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_notebook_runs_save_every_report_whole(spark, scratch, scale):
+    folder = data_dir(scale)
+    jobs, bridge = J._jobs(spark, folder), J._bridge(spark, folder)
+    skills, companies = J._skills(spark, folder), J._companies(spark, folder)
+    runs = [
+        (J.run_skill_demand_analysis, J.skill_demand_reports(jobs, bridge, skills)),
+        (J.run_salary_analysis, J.salary_reports(jobs, bridge, skills, companies)),
+    ]
+    for i, (run, reports) in enumerate(runs):
+        saved = {r["report"]: (r["rows"], r["path"]) for r in run(spark, folder, f"{scratch}/{i}").collect()}
+        assert list(saved) == list(reports)
+        for name, df in reports.items():
+            n, path = saved[name]
+            back = rows_of(spark.read.parquet(path))
+            assert n == len(back)
+            assert_same_rows(back, rows_of(df), ordered=False)
