@@ -15,12 +15,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from quarry.sources.tables import small_frame
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
+# What a quoted empty field ("") is read as before it becomes the empty
+# string; a field holding exactly one NUL character also reads as "".
+_EMPTY_MARK = "\u0000"
 
 _COMMON = {
     "header": "true",
@@ -50,12 +54,24 @@ def read_csv(
     STRING.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST")
+    reader = (
+        spark.read.options(**_COMMON)
+        .option("multiLine", str(multi_line).lower())
+        .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_MARK)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true").option("preferDate", "true").option("samplingRatio", sampling_ratio)
-    return reader.csv(path)
+    df = reader.csv(path)
+    # Spark reads a quoted empty field as NULL when the empty and the null
+    # text coincide; it is read as a marker instead and turned back into "".
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> int:
