@@ -61,6 +61,10 @@ def stratified_split(
     ranking only the few rows left in the final boundary bucket.  Every step
     is a partial aggregation, so a dominant class is never ranked in one task.
     NULL labels form their own class.
+
+    ``key`` must identify rows (like ``row_id``): the final bucket then holds
+    the rows of one 32-bit hash value, so the few rows ranked there, and
+    broadcast back, are bounded whatever the table size.
     """
     spark = df.sparkSession
     cls = _class_key(label)
