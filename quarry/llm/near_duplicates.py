@@ -15,12 +15,12 @@ candidate link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.llm.graph import connected_components
 from quarry.llm.storage import rows_with_ids, stored
@@ -29,6 +29,10 @@ from quarry.sources.tables import load_table
 
 #: Sketches in each of the two families, and minhashes in a sketch.
 SIDE, ROWS = 8, 2
+#: Orders in which one turn draws pivots of large buckets.  Tables that share an
+#: order mostly share pivots, so a document in a large group isn't compared with
+#: another one in each table.  Buckets of up to ``SMALL`` draw anew in each.
+RANKINGS, SMALL = 4, 8
 
 
 def _sketches(width: int):
@@ -86,24 +90,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * common >= percent * either).select("a", "b")
 
 
-def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents from different groups that may still be similar.
-
-    Two sets this similar share one of the rarest few shingles of each: those
-    that can be left out before too few remain.  Exact for any bucket size."""
-    items = members.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("item"))
-    often = items.groupBy("item").agg(F.count("*").alias("often")).where("often > 1")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "item"))
-    rare = (
-        items.join(often, "item", "left").fillna(1, ["often"]).withColumn("place", place)
-        .where(f"place <= n - ceil(n * {percent} / 100.0) + 1 and often > 1")
-        .select("item", "doc_id", "component", "n")
-    )
-    other = rare.select("item", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n")))
-    close = f"component <> component_b and doc_id < doc_id_b and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)"
-    return rare.join(other, "item").where(close).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -114,10 +100,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     that share a ``doc_id`` are versions of one document and get one group.  A
     null ``doc_id`` is its own group and is kept.
 
-    Equal sets are merged first.  In every bucket each set is compared with
-    one pivot, drawn anew for each table, so a bucket of any size costs one
-    comparison a member.  Where a bucket still spans several groups, its
-    members are joined on their rarest shingles, which finds what is left.
+    Equal sets are merged first.  Each turn draws a pivot in every bucket that
+    still spans several groups and compares the members outside its group with
+    it, so a bucket of any size costs one comparison a member, not one a pair.
+    Turns end when one finds no link.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
@@ -134,29 +120,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .select("doc_id", "n_shingles", "l", F.explode("right").alias("r"))
         .select(F.xxhash64("l", "r").alias("key"), "doc_id", F.col("n_shingles").alias("n"))
     )
-    pivots = (
-        keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "doc_id"), "doc_id", "n")).alias("pivot"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    buckets = stored(keys.join(pivots, "key").select("key", "doc_id", "n", "members", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("m")))
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = stored(keys.join(shared, "key"))
     sets = stored(
         rows_with_ids(docs, stored(buckets.select("doc_id").distinct()), "doc_id").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>")
     )
-    pairs = (
-        buckets.where(f"doc_id <> pivot and 100 * least(n, m) >= {percent} * greatest(n, m)")
-        .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-    )
-    links = stored(_confirmed(pairs, sets, percent))
-    groups = stored(connected_components(links))
-
-    grouped = buckets.where("members > 2").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(grouped.join(mixed, "key", "left_semi").select("doc_id", "component").distinct())
-    links = links.union(_confirmed(_rare_pairs(members, sets, percent), sets, percent))
-
-    groups = connected_components(links.union(copies))
+    links, members = copies, buckets.withColumn("component", F.col("doc_id"))
+    for turn in count():
+        draw = F.xxhash64(F.when(F.col("members") <= SMALL, F.col("key")).otherwise(F.pmod("key", F.lit(RANKINGS))), F.lit(turn), "doc_id")
+        pivots = members.groupBy("key").agg(
+            F.min(F.struct(draw, "doc_id", "n", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low < high").select("key", "pivot")
+        near = f"component <> pivot.component and 100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)"
+        pairs = members.join(pivots, "key").where(near).select(
+            F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")
+        ).distinct()
+        found = stored(_confirmed(pairs, sets, percent))
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        groups = stored(connected_components(links))
+        members = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(*buckets.columns, F.coalesce("component", "doc_id").alias("component"))
+
+    groups = connected_components(links)
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
