@@ -7,8 +7,8 @@ form groups.
 Table keys are formed by combining pairs: each document gets ``side`` short
 sketches of one family of minhashes and ``side`` of another, and every pair of
 sketches, one of each family, is its key in one of ``side ** 2`` tables.  So
-64 tables of four minhashes each take 32 minhashes per document, not 256.  Two
-documents at similarity 0.8 share a table with probability 0.9994.  Every
+81 tables of four minhashes each take 36 minhashes per document, not 324.  Two
+documents at similarity 0.8 share a table with probability 0.9998.  Every
 candidate link is confirmed on the full sets.
 """
 
@@ -28,7 +28,7 @@ from quarry.llm.text import int64_lists, mix, multipliers, shingles, word_blocks
 from quarry.sources.tables import load_table
 
 #: Sketches in each of the two families, and minhashes in a sketch.
-SIDE, ROWS = 8, 2
+SIDE, ROWS = 9, 2
 #: Orders in which one turn draws pivots of large buckets.  Tables that share an
 #: order mostly share pivots, so a document in a large group isn't compared with
 #: another one in each table.  Buckets of up to ``SMALL`` draw anew in each.
@@ -51,7 +51,7 @@ def _sketches(width: int):
                 full = np.flatnonzero(np.diff(starts))
                 lows = np.zeros((len(factors), high - low), np.uint64)
                 for k, factor in enumerate(factors if len(full) else ()):
-                    lows[k, full] = np.minimum.reduceat(hashes * factor, starts[full])
+                    lows[k, full] = np.minimum.reduceat(mix(hashes + factor), starts[full])
                 lows = lows.reshape(2 * SIDE, ROWS, -1)
                 keys = mix(sum(lows[:, r] * places[r] for r in range(ROWS)) + np.arange(2 * SIDE, dtype=np.uint64)[:, None])
                 ends = np.arange(high - low + 1) * SIDE

@@ -131,6 +131,16 @@ def shingles(words: np.ndarray, first: np.ndarray, width: int, short: bool = Tru
     return mix(sums[inside]), np.concatenate(([0], np.cumsum(kept)))
 
 
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every run of ``width`` values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def int64_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A list column from its flat 64-bit values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.ascontiguousarray(values).view(np.int64)))
