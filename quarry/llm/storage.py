@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Most rows of ids that are sent whole to every executor (8 MB of ids).
@@ -23,3 +25,11 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_s
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return df.join(ids, column, how)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the session's checkpoint folder, for files of one run."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return f"{base.rstrip('/')}/{name}-{uuid4().hex}"
