@@ -98,6 +98,12 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def fit_toxicity(texts: list[str | None], labels: list[int], seed: int = 1, epochs: int = 6) -> ToxicityModel:
     """Train vectors and softmax together on labelled texts.
 
@@ -111,23 +117,42 @@ def fit_toxicity(texts: list[str | None], labels: list[int], seed: int = 1, epoc
     if not len(label) or label.min() == label.max():
         return ToxicityModel(np.zeros(BUCKETS), 4.0 if len(label) and label[0] else -4.0)
     data, offsets = utf8(pa.array(texts, pa.string()))
-    buckets, words, first = _subwords(data, offsets)
-    passages, begin = _passages(first)
-    document = np.repeat(np.arange(len(label)), np.diff(begin))
-    passage = (np.searchsorted(passages, words, "right") - 1).astype(np.int64)
-    weight = 1 / np.bincount(words, minlength=first[-1])[words]
-    weight /= np.bincount(passage, weight, minlength=len(passages))[passage]
-    order = np.argsort(passage, kind="stable")
-    buckets, weight = buckets[order], weight[order]
-    edges = np.searchsorted(passage[order], np.arange(len(passages) + 1))
-
-    owner = document[passage[order]]
-    having = np.unique(owner * BUCKETS + buckets)
-    toxic = label[having // BUCKETS] == 1
-    often = [np.bincount(having[x] % BUCKETS, minlength=BUCKETS) for x in (toxic, ~toxic)]
-    odds = np.log((often[0] + 1) / (often[1] * label.sum() / (1 - label).sum() + 1))
-    start = np.maximum.reduceat(np.add.reduceat(odds[buckets] * weight, edges[:-1]), begin[:-1][np.diff(begin) > 0])
-    kind = label[np.diff(begin) > 0]
+    # room for all subwords, of which only what is filled takes memory
+    bags, filled = np.empty(len(GRAMS) * 2 * (len(data) + len(label)), np.int32), 0
+    word_sizes, passage_sizes, document = [], [], []
+    often = np.zeros((2, BUCKETS))
+    for low, high in blocks(offsets, 1 << 18):
+        buckets, words, first = _subwords(data, offsets[low : high + 1])
+        passages, begin = _passages(first)
+        order = np.argsort(words, kind="stable")
+        bags[filled : filled + len(buckets)] = buckets[order]
+        filled += len(buckets)
+        word_sizes.append(np.bincount(words, minlength=first[-1]))
+        passage_sizes.append(np.diff(np.append(passages, first[-1])))
+        document.append(low + np.repeat(np.arange(high - low), np.diff(begin)))
+        having = np.unique((np.searchsorted(first, words, "right") - 1) * BUCKETS + buckets)
+        for kind in (0, 1):
+            often[kind] += np.bincount(having[label[low + having // BUCKETS] == kind] % BUCKETS, minlength=BUCKETS)
+    word_sizes, passage_sizes, document = map(np.concatenate, (word_sizes, passage_sizes, document))
+    if not filled:
+        return ToxicityModel(np.zeros(BUCKETS), -4.0)
+    word_edges, passage_edges = (np.concatenate(([0], np.cumsum(x))) for x in (word_sizes, passage_sizes))
+
+    def means(evidence: np.ndarray) -> np.ndarray:
+        """Mean evidence of every passage, some passages at a time."""
+        found = []
+        for low in range(0, len(passage_sizes), 5_000):
+            cuts = passage_edges[low : low + 5_001]
+            edges = word_edges[cuts[0] : cuts[-1] + 1]
+            word = np.add.reduceat(evidence[bags[edges[0] : edges[-1]]], edges[:-1] - edges[0]) / np.diff(edges)
+            found.append(np.add.reduceat(word, cuts[:-1] - cuts[0]) / np.diff(cuts))
+        return np.concatenate(found)
+
+    odds = np.log((often[1] + 1) / (often[0] * label.sum() / (1 - label).sum() + 1))
+    texts_with_words, begins = np.unique(document, return_index=True)
+    start, kind = np.maximum.reduceat(means(odds), begins), label[texts_with_words]
+    if kind.min() == kind.max():
+        return ToxicityModel(np.zeros(BUCKETS), -4.0)
     high, low = np.median(start[kind == 1]), np.median(start[kind == 0])
     gain = 8 / max(high - low, 0.05)
 
@@ -138,15 +163,15 @@ def fit_toxicity(texts: list[str | None], labels: list[int], seed: int = 1, epoc
     bias = np.array([1.0, -1.0]) * gain * (high + low) / 4
     moments = [np.zeros_like(x) for x in (vectors, softmax, bias)]
     for _ in range(epochs):
-        evidence = vectors @ (softmax[:, 1] - softmax[:, 0])
-        logit = np.add.reduceat(evidence[buckets] * weight, edges[:-1])
+        logit = means(vectors @ (softmax[:, 1] - softmax[:, 0]))
         ranked = np.lexsort((-logit, document))
         chosen = random.permutation(ranked[np.unique(document[ranked], return_index=True)[1]])
         for rows in np.array_split(chosen, -(-len(chosen) // 128)):
-            size = edges[rows + 1] - edges[rows]
+            words = _ranges(passage_edges[rows], passage_edges[rows + 1])
+            held = bags[_ranges(word_edges[words], word_edges[words + 1])]
+            heft = np.repeat(1 / (word_sizes[words] * np.repeat(passage_sizes[rows], passage_sizes[rows])), word_sizes[words])[:, None]
+            size = np.add.reduceat(word_sizes[words], np.cumsum(passage_sizes[rows]) - passage_sizes[rows])
             begins = np.cumsum(size) - size
-            inside = np.arange(size.sum()) + np.repeat(edges[rows] - begins, size)
-            held, heft = buckets[inside], weight[inside][:, None]
             mean = np.add.reduceat(vectors[held] * heft, begins)
             scores = mean @ softmax + bias
             error = np.exp(scores - scores.max(1, keepdims=True))
