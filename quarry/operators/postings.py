@@ -238,8 +238,8 @@ def salary_by_work_type(jobs: DataFrame) -> DataFrame:
     out = filter_postings(jobs, salaried=True).groupBy(work_type.alias("work_type")).agg(
         F.count(F.lit(1)).alias("num_jobs"),
         exact_mean("salary_year_avg", 2, _SALARY_SCALE).alias("avg_salary"),
-        F.min("salary_year_avg").alias("min_salary"),
-        F.max("salary_year_avg").alias("max_salary"),
+        round_half_up(F.min("salary_year_avg"), 2).alias("min_salary"),
+        round_half_up(F.max("salary_year_avg"), 2).alias("max_salary"),
     )
     return out.orderBy(F.desc("avg_salary"), "work_type")
 
@@ -262,10 +262,10 @@ def top_paying_companies(jobs: DataFrame, companies: DataFrame, min_jobs: int =
     agg = named.groupBy("company_name").agg(
         F.sum("n").alias("num_jobs"),
         F.sum("total").cast(f"decimal(26,{scale})").alias("total"),
-        F.min("lo").alias("min_salary"),
-        F.max("hi").alias("max_salary"),
+        round_half_up(F.min("lo"), 2).alias("min_salary"),
+        round_half_up(F.max("hi"), 2).alias("max_salary"),
     )
-    avg = F.round(F.try_divide(F.col("total"), F.col("num_jobs").cast("decimal(12,0)")), 2).cast("double")
+    avg = F.round(F.try_divide(F.col("total"), F.col("num_jobs").cast("decimal(20,0)")), 2).cast("double")
     out = agg.where(F.col("num_jobs") >= min_jobs).select(
         "company_name", F.col("num_jobs").cast("bigint").alias("num_jobs"), avg.alias("avg_salary"), "min_salary", "max_salary"
     )

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.instants import instant
 from quarry.functions.numeric import exact_mean
 from quarry.functions.sqltext import duck_exact_mean
 
@@ -202,7 +203,7 @@ def fetch_coverage(w: DataFrame) -> DataFrame:
 def recent_readings(w: DataFrame, as_of: dt.datetime, span: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Readings fetched at or after ``as_of - span`` (no upper bound)."""
     cutoff = _utc_naive(as_of) - span
-    return w.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp"))
+    return w.where(F.col("fetched_at") >= instant(cutoff))
 
 
 def _utc_naive(t: dt.datetime) -> dt.datetime:

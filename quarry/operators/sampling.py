@@ -36,10 +36,9 @@ def _quotas(counts: dict, test_share: float) -> dict:
     remainder, ties going to the larger class."""
     n = sum(counts.values())
     total = math.ceil(test_share * n - 1e-12)
-    exact = {c: k * total / n for c, k in counts.items()} if n else {}
-    quota = {c: math.floor(v) for c, v in exact.items()}
+    quota = {c: k * total // n for c, k in counts.items()} if n else {}
     left = total - sum(quota.values())
-    order = sorted(exact, key=lambda c: (-(exact[c] - quota[c]), -counts[c], str(c)))
+    order = sorted(quota, key=lambda c: (-(counts[c] * total % n), -counts[c], str(c)))
     for c in order[:left]:
         quota[c] += 1
     return quota

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.instants import instant
 from quarry.functions.numeric import pretty_size
 from quarry.sources import versioned
 from quarry.sources.tables import small_frame
@@ -227,7 +228,7 @@ def append_readings(spark: SparkSession, table: str, batch: DataFrame, order_by:
     if order_by is None:
         batch = batch.withColumn("_input_order", F.monotonically_increasing_id())
         order_by = ["_input_order"]
-    batch = batch.withColumn("fetched_at", F.coalesce(F.col("fetched_at"), F.lit(now).cast("timestamp")))
+    batch = batch.withColumn("fetched_at", F.coalesce(F.col("fetched_at"), instant(now)))
     appended, _ = append_numbered(spark, table, batch, order_by)
     return appended
 
@@ -332,7 +333,7 @@ def apply_retention(spark: SparkSession, table: str, days: int, as_of: dt.dateti
     new_version = v.version + 1
     if boundary:
         rows = versioned.read_folders(spark, table, "readings", boundary, READINGS_SCHEMA).select(*READINGS_COLUMNS)
-        survivors = rows.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp"))
+        survivors = rows.where(F.col("fetched_at") >= instant(cutoff))
         folder = versioned.new_folder(table, "readings", new_version)
         _write_parts(_with_fetch_date(survivors), folder, by_date=True)
         keep += versioned.list_partition_folders(spark, folder)

@@ -93,17 +93,30 @@ def latest(spark: SparkSession, root: str) -> Version | None:
 
 
 def commit(spark: SparkSession, root: str, version: Version) -> Version:
-    """Write ``version`` as the next manifest; fails if it already exists."""
-    _, fs, hpath = _jvm_fs(spark, _log_path(root, version.version))
+    """Write ``version`` as the next manifest; fails if it already exists.
+
+    The manifest is filled under a temporary name and then renamed without
+    overwriting, so a stop halfway leaves the table at its last version."""
+    path = _log_path(root, version.version)
+    jvm, fs, hpath = _jvm_fs(spark, path)
+    _, _, draft = _jvm_fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
     text = json.dumps({"version": version.version, "parts": version.parts, "meta": version.meta}, sort_keys=True)
-    try:
-        out = fs.create(hpath, False)
-    except Exception as exc:  # the JVM raises FileAlreadyExistsException
-        raise ConcurrentCommitError(f"version {version.version} of {root} already committed") from exc
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    kind = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.NONE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(hpath), options)
+    except Exception as exc:
+        if not fs.exists(hpath):
+            raise
+        fs.delete(draft, False)
+        raise ConcurrentCommitError(f"version {version.version} of {root} already committed") from exc
     return version
 
 
