@@ -15,24 +15,28 @@ candidate link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm.graph import connected_components
-from quarry.llm.storage import rows_with_ids, stored
+from quarry.llm.storage import BROADCAST_IDS, rows_with_ids, stored
 from quarry.llm.text import int64_lists, mix, multipliers, shingles, word_blocks
 from quarry.sources.tables import load_table
 
 #: Sketches in each of the two families, and minhashes in a sketch.
 SIDE, ROWS = 9, 2
-#: Orders in which one turn draws pivots of large buckets.  Tables that share an
-#: order mostly share pivots, so a document in a large group isn't compared with
-#: another one in each table.  Buckets of up to ``SMALL`` draw anew in each.
-RANKINGS, SMALL = 4, 8
+#: Orders in which a turn draws pivots.  Tables that share an order mostly share
+#: pivots, so a document in a large group isn't compared with another one in
+#: each table.
+RANKINGS = 4
+#: Turns of comparisons with pivots before the exact join.  They only save work.
+TURNS = 3
+#: Documents with one shingle that are joined on it in one part.
+PART_DOCUMENTS = 2_000
 
 
 def _sketches(width: int):
@@ -90,6 +94,43 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * common >= percent * either).select("a", "b")
 
 
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``members``, ``(doc_id, component)``, that lie in different
+    components and may be similar enough.
+
+    With all shingles in one order, rarest first, the first one that two similar
+    sets share stands early in both: what comes before it is missing from the
+    other set.  In the smaller set that is a ninth at a similarity of 0.8, less
+    than what tells dissimilar texts on one template apart, so the template's own
+    shingles join nothing.  Shingles of a single component come first of all.
+    """
+    items = stored(members.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("item")))
+    often = (
+        items.groupBy("item", "component").agg(F.count("*").alias("own")).groupBy("item")
+        .agg(F.sum("own").alias("often"), F.max(F.struct("own", "component")).alias("top"), F.count("*").alias("components"))
+        .where("components > 1").select("item", "often", F.col("top.component").alias("top"))
+    )
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "item"))
+    early = stored(
+        items.join(often, "item", "left").fillna(0, ["often"]).withColumn("place", place)
+        .where(f"often > 0 and place <= n - ceil(n * {percent} / 100) + 1")
+        .withColumn("parts", F.expr(f"1 + often div {PART_DOCUMENTS}"))
+    )
+    # an item's largest component is joined with the others only, not with itself
+    smaller = early.where(f"place <= n - ceil(2 * n * {percent} / (100 + {percent})) + 1").select(
+        "item", F.expr("2 * pmod(xxhash64(doc_id), parts) + int(component = top)").alias("part"), "doc_id", "component", "n", "place"
+    )
+    larger = early.select(
+        "item", F.explode(F.expr("sequence(0L, 2 * parts - 1, if(component = top, 2L, 1L))")).alias("part"),
+        *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "place")),
+    )
+    close = (
+        f"component <> component_b and (n < n_b or n = n_b and doc_id < doc_id_b) and 100 * n >= {percent} * n_b"
+        f" and (100 + {percent}) * (1 + least(n - place, n_b - place_b)) >= {percent} * (n + n_b)"
+    )
+    return smaller.join(larger, ["item", "part"]).where(close).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -103,7 +144,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     Equal sets are merged first.  Each turn draws a pivot in every bucket that
     still spans several groups and compares the members outside its group with
     it, so a bucket of any size costs one comparison a member, not one a pair.
-    Turns end when one finds no link.
+    Members of buckets that span several groups after the last turn are joined
+    on their rarest shingles, which finds every link that is left among them.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
@@ -120,27 +162,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .select("doc_id", "n_shingles", "l", F.explode("right").alias("r"))
         .select(F.xxhash64("l", "r").alias("key"), "doc_id", F.col("n_shingles").alias("n"))
     )
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = stored(keys.join(shared, "key"))
+
+    def pivot(turn: int):
+        return F.min(F.struct(F.xxhash64(F.pmod("key", F.lit(RANKINGS)), F.lit(turn), "doc_id"), "doc_id", "n")).alias("pivot")
+
+    shared = keys.groupBy("key").agg(pivot(0), F.count("*").alias("members")).where("members > 1").select("key", "pivot.doc_id", "pivot.n").toDF("key", "pivot", "m")
+    members = stored(keys.join(shared, "key").withColumn("component", F.col("doc_id")))
     sets = stored(
-        rows_with_ids(docs, stored(buckets.select("doc_id").distinct()), "doc_id").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>")
+        rows_with_ids(docs, stored(members.select("doc_id").distinct()), "doc_id").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>")
     )
-    links, members = copies, buckets.withColumn("component", F.col("doc_id"))
-    for turn in count():
-        draw = F.xxhash64(F.when(F.col("members") <= SMALL, F.col("key")).otherwise(F.pmod("key", F.lit(RANKINGS))), F.lit(turn), "doc_id")
-        pivots = members.groupBy("key").agg(
-            F.min(F.struct(draw, "doc_id", "n", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low < high").select("key", "pivot")
-        near = f"component <> pivot.component and 100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)"
-        pairs = members.join(pivots, "key").where(near).select(
-            F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")
-        ).distinct()
-        found = stored(_confirmed(pairs, sets, percent))
-        if found.isEmpty():
-            break
-        links = links.union(found)
+    links = copies
+    for turn in range(1, TURNS + 1):
+        near = f"doc_id <> pivot and 100 * least(n, m) >= {percent} * greatest(n, m)"
+        pairs = members.where(near).select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+        links = stored(links.union(_confirmed(pairs, sets, percent)))
         groups = stored(connected_components(links))
-        members = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(*buckets.columns, F.coalesce("component", "doc_id").alias("component"))
+        if groups.count() <= BROADCAST_IDS:
+            groups = F.broadcast(groups)
+        members = members.select("key", "doc_id", "n").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+            "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        )
+        mixed = (
+            members.groupBy("key").agg(pivot(turn), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("key", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("m"))
+        )
+        members = stored(members.join(mixed, "key"))
+    left = stored(members.select("doc_id", "component").distinct())
+    links = links.union(_confirmed(_remaining_pairs(left, sets, percent), sets, percent))
 
     groups = connected_components(links)
     component = F.coalesce("component", "doc_id")

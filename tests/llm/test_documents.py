@@ -66,6 +66,22 @@ def test_near_duplicate_groups(docs, empty, rows):
     assert near_duplicates.near_duplicate_groups(empty).collect() == []
 
 
+def test_links_inside_a_large_group_on_one_template(spark):
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(300)]
+
+    def filled(i, own=60):
+        return [*template, *(f"d{i}w{k}" for k in range(own))]
+
+    texts = [filled(i) for i in range(600)]  # any two are alike by 0.71
+    pairs = {(i, i + 300) for i in rng.sample(range(300), 12)}
+    for a, b in pairs:
+        texts[b] = [*texts[a][:-20], *(f"d{b}w{k}" for k in range(20))]
+    made = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(made, 4).where("not kept").collect()
+    assert {(r.component_id, r.doc_id) for r in got} == pairs
+
+
 def test_repeated_passages_and_their_removal(docs, empty):
     found = repeated_passages.repeated_passages(docs)
     pairs = {(r.doc_id, r.source_id) for r in found.collect()}
