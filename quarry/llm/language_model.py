@@ -118,5 +118,5 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of all documents under the bigrams of all others."""
-    return backoff_scores(load_table(spark, folder, "documents"))
+    """Scores of all documents under the trigrams of all others."""
+    return backoff_scores(load_table(spark, folder, "documents"), order=3)

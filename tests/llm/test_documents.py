@@ -188,6 +188,13 @@ def test_backoff_scores(docs, empty, rows):
     assert language_model.backoff_scores(empty).collect() == []
 
 
+def test_document_scores_see_two_words_of_context(spark, scratch):
+    made = [(i, "a b c" if i < 3 else "x b d") for i in range(6)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    # only the first word is uncertain: after "a b" there is always "c"
+    assert all(r.log_score == pytest.approx(math.log(2 / 15)) for r in language_model.document_scores(spark, scratch).collect())
+
+
 def test_token_files_round_trip(spark, docs, empty, rows):
     from tokenizers import Tokenizer
 
