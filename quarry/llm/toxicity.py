@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from quarry.llm.text import blocks, mix, multipliers, utf8, word_spans
 from quarry.sources.tables import load_table
 
-#: Most labelled documents that the model is fitted on, and most bytes of each.
-TRAINING_DOCUMENTS, TRAINING_BYTES = 4_000, 20_000
+#: Most labelled documents that the model is fitted on, and bytes of text from
+#: which no further one is added.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 4_000, 40_000_000
 #: Lengths in bytes of the n-grams of a word, its end marks included.
 GRAMS = (3, 4, 5)
 BUCKETS, DIMENSIONS = 1 << 18, 8
@@ -190,15 +191,22 @@ def fit_toxicity(texts: list[str | None], labels: list[int], seed: int = 1, epoc
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the labelled documents whose ids hash lowest, at most
-    ``TRAINING_DOCUMENTS`` of either label, so reruns agree.  Rows with a null
-    label or text teach nothing."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    """Fit on the labelled documents whose ids hash lowest, so reruns agree: at
+    most ``TRAINING_DOCUMENTS``, half of them of either label, and fewer if their
+    texts reach ``TRAINING_BYTES``.  Texts are read whole, as a toxic passage may
+    stand anywhere.  Rows with a null label or text teach nothing."""
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id").alias("draw"))
     texts, answers = [], []
     for value in (1, 0):
-        ids = known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS // 2)
-        rows = docs.select("doc_id", F.substring("text", 1, TRAINING_BYTES).alias("text")).where("text is not null").join(F.broadcast(ids), "doc_id")
-        found = sorted((r.doc_id, r.text) for r in rows.collect())
+        ids = known.where(F.col("toxic") == value).orderBy("draw", "doc_id").limit(TRAINING_DOCUMENTS // 2)
+        rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids), "doc_id")
+        taken, size = set(), 0
+        for r in sorted(rows.select("draw", "doc_id", F.octet_length("text").alias("size")).collect()):
+            if size >= TRAINING_BYTES // 2:
+                break
+            taken.add(r.doc_id)
+            size += r.size
+        found = sorted((r.doc_id, r.text) for r in rows.where(F.col("doc_id").isin(taken)).select("doc_id", "text").collect())
         texts += [text for _, text in found]
         answers += [value] * len(found)
     return fit_toxicity(texts, answers)

@@ -139,6 +139,25 @@ def test_toxicity_catches_unseen_misspellings():
     assert toxicity.score_texts(model, pa.array([None, "", "  "], pa.string())).max() < 0.7
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    # made-up insult and harmless words, only for this test
+    rng = random.Random(4)
+    plain = ["".join(rng.choices("aeiourstln", k=rng.randint(3, 8))) for _ in range(300)]
+
+    def text(size, bad):
+        words = rng.choices(plain, k=size)
+        return " ".join([*words[:-8], "grumblefink" if bad else "aeiou", *words[-8:]])
+
+    made = [(i, text(4000, i % 2), i % 2) for i in range(200)]
+    assert min(x.find("grumblefink") for _, x, bad in made if bad) > 20_000
+    rows = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    import pyarrow as pa
+
+    score = toxicity.score_texts(model, pa.array([text(4000, i % 2) for i in range(100)]))
+    assert score[1::2].min() > score[::2].max()
+
+
 def test_context_limits(docs, empty, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     counts = token_lengths.token_counts(docs.where("doc_id is not null"), path)
