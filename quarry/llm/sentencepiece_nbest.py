@@ -31,9 +31,9 @@ from quarry.sources.tables import load_table
 SPACE = "▁"
 #: Where no piece spans: before a run of spaces, and around line breaks and tabs.
 WORD = re.compile(r"[\n\t\r]| *[^ \n\t\r]+| +")
-#: Words whose segmentations a worker remembers, and characters searched at
-#: once; a longer word is cut there.
-KNOWN_WORDS, LONGEST_WORD = 600_000, 2_000
+#: Words whose segmentations a worker remembers, and characters of the longest
+#: one; longer words are searched anew each time.
+KNOWN_WORDS, KNOWN_LETTERS = 600_000, 2_000
 CHANGE = "struct<at:int,removed:int,pieces:array<int>>"
 SCHEMA = f"doc_id long, pieces array<int>, score double, others array<struct<score:double,changes:array<{CHANGE}>>>, exact boolean"
 
@@ -60,6 +60,7 @@ class Segmenter:
                 piece = piece.replace(SPACE, " ")
                 self.text[i] = piece.encode()
                 self.pieces[piece] = (i, -math.log(i + 1))
+        self.longest = max(map(len, self.pieces), default=0)
         self.byte_score = -math.log(len(self.text) + 1)
         #: Pieces, and as empty entries all that pieces start with.
         self.table = {piece[:k]: () for piece in self.pieces for k in range(1, len(piece))} | self.pieces
@@ -99,38 +100,42 @@ class Segmenter:
         return best, last, loss
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a word, best first."""
+        """The ``n`` best segmentations of a word, best first.
+
+        A way through the lattice is a chain of steps, each the pieces it adds
+        and the step after it.  No place is left more than ``n`` times, as the
+        n best ways can't need more, so the search is linear in the word."""
         best, _, _ = self.forward(word)
-        into = [[] for _ in range(len(word) + 1)]
-        for i in range(len(word)):
-            for end in range(i + 1, len(word) + 1):
-                found = self.table.get(word[i:end])
-                if found is None:
-                    break
-                if found:
-                    into[end].append((i, (found[0],), found[1]))
-            if word[i] not in self.pieces:
-                into[i + 1].append((i, *self._spelt(word[i])))
-        waiting, found = [(-best[-1], (), len(word), 0.0)], []
+        waiting, found = [(-best[-1], len(word), 0, 0.0, None)], []
+        left, pushed = [0] * (len(word) + 1), 0
         while waiting and len(found) < self.n:
-            total, ids, place, done = heapq.heappop(waiting)
+            total, place, _, done, step = heapq.heappop(waiting)
             if not place:
-                found.append((-total, ids))
+                ids = []
+                while step:
+                    ids += step[0]
+                    step = step[1]
+                found.append((-total, tuple(ids)))
+                continue
+            if left[place] == self.n:
                 continue
-            for before, some, score in into[place]:
-                heapq.heappush(waiting, (-(best[before] + done + score), some + ids, before, done + score))
+            left[place] += 1
+            ways = [(i, (piece[0],), piece[1]) for i in range(max(0, place - self.longest), place) if (piece := self.pieces.get(word[i:place]))]
+            if word[place - 1] not in self.pieces:
+                ways.append((place - 1, *self._spelt(word[place - 1])))
+            for before, some, score in ways:
+                pushed += 1
+                heapq.heappush(waiting, (-(best[before] + done + score), before, pushed, done + score, (some, step)))
         return found
 
     def _learn(self, word: str) -> tuple[bytes, float, float]:
         """Best ids, their score, and what the second best loses."""
-        if len(word) > LONGEST_WORD:
-            parts = [self._learn(word[i : i + LONGEST_WORD]) for i in range(0, len(word), LONGEST_WORD)]
-            return b"".join(x[0] for x in parts), sum(x[1] for x in parts), math.inf
         best, last, loss = self.forward(word)
         ids, place = [], len(word)
         while place:
             place, some = last[place]
-            ids[:0] = some if isinstance(some, tuple) else (some,)
+            ids += some[::-1] if isinstance(some, tuple) else (some,)
+        ids.reverse()
         return struct.pack(f"<{len(ids)}i", *ids), best[-1], loss
 
     def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
@@ -145,14 +150,16 @@ class Segmenter:
         if None in held:
             for i, word in enumerate(words):
                 if held[i] is None:
-                    held[i] = self.known[word] = self.known.get(word) or self._learn(word)
+                    held[i] = self.known.get(word) or self._learn(word)
+                    if len(word) <= KNOWN_LETTERS:
+                        self.known[word] = held[i]
         parts, scores, losses = zip(*held)
         ids, losses = np.frombuffer(b"".join(parts), np.int32), np.array(losses)
         near = np.sort(np.argsort(losses, kind="stable")[: self.n - 1])
         ways = [(0.0, ())]
         for i in near[np.isfinite(losses[near])].tolist():
             own = struct.unpack(f"<{len(held[i][0]) // 4}i", held[i][0])
-            other = [(held[i][1] - score, ((i, new),)) for score, new in self.ranked(words[i]) if new != own]
+            other = [(held[i][1] - score, ((i, new),)) for score, new in (self.ranked if len(words[i]) <= KNOWN_LETTERS else self.search)(words[i]) if new != own]
             ways = heapq.nsmallest(self.n, [(a + b, x + y) for a, x in ways for b, y in [(0.0, ()), *other]])
         total = sum(scores)
         ends = np.cumsum([len(x) // 4 for x in parts]) if len(ways) > 1 else ()

@@ -252,3 +252,20 @@ def test_segmentations(docs, empty, rows):
     got = encode_documents(docs, model_file()).collect()
     assert len(got) == len(rows) + 1 and all(r.exact for r in got)
     assert encode_documents(empty, model_file()).collect() == []
+
+
+def test_segmentations_of_a_long_run_without_spaces():
+    segmenter = Segmenter(model_file(), 3)
+    run = "".join(random.Random(6).choices(["tea", "hot", "cup", "日本", "x"], k=4000))
+    best = [[0.0]] + [[] for _ in run]  # the three best scores up to every place
+    for end in range(1, len(run) + 1):
+        ways = [a + segmenter.pieces[run[i:end]][1] for i in range(max(0, end - 40), end) if run[i:end] in segmenter.pieces for a in best[i]]
+        if run[end - 1] not in segmenter.pieces:
+            ways += [a + segmenter._spelt(run[end - 1])[1] for a in best[end - 1]]
+        best[end] = sorted(ways, reverse=True)[:3]
+    ids, score, others = segmenter.encode(run)
+    assert [score, *(x["score"] for x in others)] == pytest.approx(best[-1], rel=1e-12)
+    assert segmenter.decode(ids) == run
+    for other in others:
+        (change,) = other["changes"]
+        assert change["pieces"] != ids.tolist() and segmenter.decode(np.array(change["pieces"])) == run
