@@ -12,7 +12,10 @@ that applies it to the tables in a folder:
 * ``vector_search``        - exact inner-product top-k;
 * ``near_duplicates``      - groups of near-identical documents;
 * ``token_files``          - token ids stored as searchable bit-planes;
-* ``repeated_passages``    - passages that recur across documents.
+* ``repeated_passages``    - passages that recur across documents;
+* ``manifest``             - a root digest of the dataset and proofs of rows;
+* ``conversation_repair``  - cheapest repair of damaged conversations;
+* ``simhash``              - groups of documents with close fingerprints.
 
 ``text``, ``graph`` and ``storage`` hold what several of them share.
 """
