@@ -112,10 +112,10 @@ def _tree_pages(nodes: DataFrame, page_levels: int) -> tuple[list[DataFrame], Da
 def _way_down(requests: pa.Table, records: pa.Table) -> pa.Table:
     """Each request of one page with its node there and the nodes beside its
     path, from that node up to the root."""
-    children, levels, top, above = {}, 0, "", []
+    children, levels, top, above, root = {}, 0, "", [], None
     for record in records.to_pylist():
         if record["path"] is not None:
-            top, above = record["digest"], record["path"]
+            top, above, root = record["digest"], record["path"], record["root"]
             continue
         children[record["digest"]] = record["children"]
         levels = max(levels, record["levels"] or 0)
@@ -132,14 +132,15 @@ def _way_down(requests: pa.Table, records: pa.Table) -> pa.Table:
         ends.append(len(before))
     steps = pa.StructArray.from_arrays([pa.array(before, pa.string()), pa.array(after, pa.string())], ["before", "after"])
     found = requests.append_column("digest", pa.array(reached, pa.string()))
+    found = found.append_column("root", pa.array([root] * len(reached), pa.string()))
     return found.append_column("path", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), steps))
 
 
 def _descend(requests: DataFrame, roots: DataFrame, pages: list[DataFrame], page_levels: int) -> DataFrame:
     """``requests`` (``tree``, ``rank`` of a leaf, any others) with that leaf's
-    ``digest`` and ``path``.  ``roots`` has each tree's ``digest`` and the
-    ``path`` above it."""
-    reached = roots.select("tree", F.lit(0).cast("long").alias("page"), "digest", "path")
+    ``digest``, its tree's ``root`` and ``path``.  ``roots`` has each tree's
+    ``digest`` and the ``path`` above it."""
+    reached = roots.select("tree", F.lit(0).cast("long").alias("page"), "digest", F.col("digest").alias("root"), "path")
     for level in reversed(range(len(pages))):
         wanted = requests
         if level:
@@ -149,7 +150,7 @@ def _descend(requests: DataFrame, roots: DataFrame, pages: list[DataFrame], page
         found = (
             wanted.groupBy("tree", F.shiftright("rank", page_levels))
             .cogroup(records.groupBy("tree", "page"))
-            .applyInArrow(_way_down, f"{fields}, digest string, path {_PATH}")
+            .applyInArrow(_way_down, f"{fields}, digest string, root string, path {_PATH}")
         )
         reached = found.withColumnRenamed("rank", "page") if level else found
     return reached
@@ -197,9 +198,7 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     )
     trees = stored(_descend(manifest.subroots.select("tree", "rank", "of"), roots, manifest.top_pages, manifest.page_levels))
     trees = trees.select(F.col("of").alias("tree"), "digest", "path")
-    found = _descend(requests, trees, manifest.pages, manifest.page_levels)
-    subroots = trees.select(F.col("tree").alias("of"), F.col("digest").alias("subroot"))
-    return found.join(subroots, F.col("tree").eqNullSafe(F.col("of"))).drop("of")
+    return _descend(requests, trees, manifest.pages, manifest.page_levels).withColumnRenamed("root", "subroot")
 
 
 def folded(leaf: Column | str, path: Column | str) -> Column:
