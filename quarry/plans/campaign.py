@@ -16,8 +16,7 @@ from pyspark.storagelevel import StorageLevel
 from quarry.operators import classify as C
 from quarry.operators import profile as Pr
 from quarry.operators import sampling as S
-from quarry.sources.tables import load_table
-from quarry.sources.versioned import reliable_checkpoint
+from quarry.sources.tables import load_table, reliable_checkpoint
 
 # Sparse contact columns dropped before analysis.
 SPARSE_COLUMNS = ("contact", "poutcome")

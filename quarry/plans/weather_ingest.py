@@ -3,26 +3,24 @@ parse and reject reports over the landed table.
 
 One ingest run (:func:`ingest_responses`) classifies every landed row,
 keeps one row per ``request_id`` (rows sharing it are copies of one
-response), ignores responses an earlier run already handled, appends the
-valid readings with new increasing ids ordered by ``(fetched_at,
-request_id)``, and writes the rest to the table's quarantine with the first
-reason that disqualifies them.  Readings, quarantine and the handled ids are
-committed as one new table version, so a failed run leaves nothing behind and
-a re-run adds nothing twice.  One bad response never stops the run: it
-becomes a quarantine row.
+response), ignores responses that the table or its quarantine already holds,
+appends the valid readings with new increasing ids ordered by ``(fetched_at,
+request_id)``, and writes the rest to the quarantine with the first reason that
+disqualifies them.  A run that stops halfway can be repeated: what it stored is
+found by its request ids and not stored again.  One bad response never stops
+the run: it becomes a quarantine row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.weather_json import READING_FIELDS, classify_responses, parse_readings
 from quarry.sources import readings_store as store
-from quarry.sources import versioned
-from quarry.sources.tables import load_table
+from quarry.sources.tables import load_table, reliable_checkpoint
 
 
 @dataclass
@@ -34,47 +32,26 @@ class IngestResult:
 
 def new_responses(spark: SparkSession, table: str, raw: DataFrame) -> DataFrame:
     """Classified landed rows, one per request_id, without those the table
-    has already handled.  Checkpointed, so the three writes of a run see the
-    same rows.
+    already has.  Checkpointed without the bodies of valid responses, so both
+    writes of a run see the same rows.
 
-    Handled ids are kept per fetch date (a replay carries its original fetch
-    time), so only the days present in ``raw`` are read back for the check.
+    A replay carries its original fetch time, so only the days present in
+    ``raw`` are looked up.
     """
-    classified = classify_responses(raw).dropDuplicates(["request_id"]).withColumn("fetch_date", F.to_date("fetched_at"))
-    classified = versioned.reliable_checkpoint(classified)
-    days = [r[0] for r in classified.select("fetch_date").distinct().collect() if r[0] is not None]
-    seen = store.read_seen_ids(spark, table, days)
-    if "fetch_date" in seen.columns:
-        classified = classified.join(seen, ["request_id", "fetch_date"], "left_anti")
-        classified = versioned.reliable_checkpoint(classified)
-    return classified
+    days = [row[0] for row in raw.select(F.to_date("fetched_at")).distinct().collect() if row[0] is not None]
+    classified = classify_responses(raw).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    known = store.known_requests(spark, table, days)
+    return reliable_checkpoint(classified.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti"))
 
 
-def ingest_responses(spark: SparkSession, table: str, raw: DataFrame, batch_id: int | None = None) -> IngestResult:
+def ingest_responses(spark: SparkSession, table: str, raw: DataFrame) -> IngestResult:
     """Run one ingest of ``raw`` (request_id, status, body, fetched_at) into
-    the readings table at ``table``, creating the table when absent."""
-    store.ensure_readings_table(spark, table)
+    the readings table ``table``."""
+    store.use_utc(spark)
     fresh = new_responses(spark, table, raw)
     valid = fresh.where(F.col("reason").isNull()).select("request_id", *READING_FIELDS)
-    # The rejected count is observed while the rejects are written, so it
-    # costs no extra pass over the batch.
-    rejected = Observation("rejected")
-    rejects = (
-        fresh.where(F.col("reason").isNotNull())
-        .select("request_id", "status", "reason", "body", "fetched_at")
-        .observe(rejected, F.count(F.lit(1)).alias("n"))
-    )
-    seen = fresh.select("request_id", "fetch_date")
-    meta = {"last_batch": batch_id} if batch_id is not None else {}
-    appended, n = store.append_numbered(
-        spark,
-        table,
-        valid,
-        ["fetched_at", "request_id"],
-        extra_parts={"rejects": (rejects, False), "seen": (seen, True)},
-        meta_update=meta,
-    )
-    return IngestResult(appended, n, int(rejected.get.get("n") or 0))
+    appended, n = store.append_numbered(spark, table, valid, ["fetched_at", "request_id"])
+    return IngestResult(appended, n, store.append_rejects(spark, table, fresh.where(F.col("reason").isNotNull())))
 
 
 def rejected_responses(raw: DataFrame) -> DataFrame:

@@ -37,6 +37,19 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
+
+
+def restore_empty(df: DataFrame) -> DataFrame:
+    """``df``, read with :data:`READ_OPTIONS`, with its empty strings.
+
+    Spark reads a quoted empty field as NULL when the empty and the null text
+    coincide; it is read as a marker instead and turned back into ""."""
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def read_csv(
@@ -54,24 +67,12 @@ def read_csv(
     STRING.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    reader = (
-        spark.read.options(**_COMMON)
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", "FAILFAST")
-        .option("emptyValue", _EMPTY_MARK)
-    )
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true").option("preferDate", "true").option("samplingRatio", sampling_ratio)
-    df = reader.csv(path)
-    # Spark reads a quoted empty field as NULL when the empty and the null
-    # text coincide; it is read as a marker instead and turned back into "".
-    return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    return restore_empty(reader.csv(path))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> int:

@@ -1,40 +1,35 @@
-"""Versioned CSV exports: each run writes a new folder and commits it as the
-current export, so a reader never sees a half-replaced export and no earlier
-file is deleted by the job."""
+"""CSV exports that replace earlier ones.
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
+An export is a table of the catalog.  Each run writes a new folder and then
+points the table there, so a reader never sees a half-written export, and who
+reads the table sees only the newest.  Earlier files stay until whoever runs
+the storage removes them.
+"""
 
-from quarry.sources import versioned
-from quarry.sources.csv import read_csv, write_csv
-from quarry.sources.tables import empty_frame
+from __future__ import annotations
 
-_PART = "csv"
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession
 
-def export_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` (in its sort order) as the new current CSV export at
-    ``path``; returns the rows written.  Rows keep their order across part
-    files because a global sort range-partitions them."""
-    spark = df.sparkSession
-    v = versioned.latest(spark, path)
-    number = (v.version + 1) if v else 0
-    folder = versioned.new_folder(path, _PART, number)
-    n = write_csv(df, folder)
-    versioned.commit(spark, path, versioned.Version(number, {_PART: [folder]}, {"rows": n}))
+from quarry.sources.catalog import set_location
+from quarry.sources.csv import READ_OPTIONS, restore_empty, write_csv
+
+
+def export_csv(df: DataFrame, name: str, folder: str) -> int:
+    """Write ``df`` (in its sort order) under ``folder`` as the current CSV
+    export ``name``; returns the rows written.  Rows keep their order across
+    part files because a global sort range-partitions them."""
+    run = f"{folder}/{uuid4().hex}"
+    n = write_csv(df, run)
+    catalog = df.sparkSession.catalog
+    if catalog.tableExists(name):
+        set_location(df.sparkSession, name, run)
+    else:
+        catalog.createTable(name, run, "csv", df.schema, **READ_OPTIONS)
     return n
 
 
-def current_export_folder(spark: SparkSession, path: str) -> str | None:
-    v = versioned.latest(spark, path)
-    folders = v.folders(_PART) if v else []
-    return folders[0] if folders else None
-
-
-def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The current export, read back with ``schema``."""
-    folder = current_export_folder(spark, path)
-    if folder is None:
-        return empty_frame(spark, schema)
-    return read_csv(spark, folder, schema=schema)
+def read_export(spark: SparkSession, name: str) -> DataFrame:
+    """The current export, with the columns it was first written from."""
+    return restore_empty(spark.table(name))

@@ -1,40 +1,35 @@
-"""The weather readings table: creation, appends with increasing ids,
-legacy migration, retention and storage statistics.
+"""The weather readings table: creation, appends with increasing ids, legacy
+migration, retention, duplicates, the latest-reading view and storage size.
 
-The table is a versioned folder (:mod:`quarry.sources.versioned`) with three
-parts:
+The table is a Parquet table of the catalog, stored by the UTC date of
+``fetched_at`` (``fetch_date``), so ingest, retention and repairs touch only
+the days they need.  Beside the seventeen columns of a reading it keeps the
+``request_id`` a reading came from, which tells replayed responses.  Responses
+that an ingest set aside are in ``<table>_rejects``.
 
-* ``readings`` - the stored readings, Parquet, partitioned by the UTC date of
-  ``fetched_at`` (``fetch_date``) so retention and recent-window reports touch
-  only the days they need;
-* ``rejects``  - landed responses an ingest set aside, with their reason;
-* ``seen``     - request ids an ingest has already handled (partitioned by
-  ``fetch_date``), so a replayed response is ignored.
-
-The manifest's ``meta`` holds the id high-water mark: the highest id ever
-given out.  It survives retention, so ids are never reused.
+The table property ``last_id`` is the highest id ever given out.  It is raised
+before rows are written and survives deletions, so no id is given twice.  One
+job at a time may append.
 
 Ids are dense and increase with the requested order.  The batch is sorted
 with a range-partitioned global sort, checkpointed to the cluster's reliable
 checkpoint folder (``spark.checkpoint.dir``) so that a lost executor cannot
-re-shuffle rows into different partitions, and each row's id is the
-high-water mark plus the rows in earlier partitions plus its position in its
-own partition.  Only one small row per partition reaches the driver.
+re-shuffle rows into different partitions, and each row's id is the last id
+plus the rows in earlier partitions plus its position in its own partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.instants import instant
 from quarry.functions.numeric import pretty_size
-from quarry.sources import versioned
-from quarry.sources.tables import small_frame
+from quarry.sources.catalog import ensure_table, replace_days, set_property, table_property
+from quarry.sources.tables import reliable_checkpoint
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -59,6 +54,10 @@ READINGS_SCHEMA = T.StructType(
 )
 READINGS_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 
+#: Columns that no reading may lack.
+REQUIRED = ("city", "fetched_at")
+_STORED_SCHEMA = T.StructType([*READINGS_SCHEMA, T.StructField("request_id", T.LongType()), T.StructField("fetch_date", T.DateType())])
+
 REJECTS_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType(), False),
@@ -68,10 +67,7 @@ REJECTS_SCHEMA = T.StructType(
         T.StructField("fetched_at", T.TimestampType(), True),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("request_id", T.LongType(), False)])
-
-_PARTS = ("readings", "rejects", "seen")
-_DATE_DIR = re.compile(r"fetch_date=(\d{4}-\d{2}-\d{2})$")
+_STORED_REJECTS_SCHEMA = T.StructType([*REJECTS_SCHEMA, T.StructField("fetch_date", T.DateType())])
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -79,65 +75,31 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    """Cast to the readings schema, in table order."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA.fields])
-
-
-def _empty_version() -> versioned.Version:
-    return versioned.Version(
-        version=0,
-        parts={p: [] for p in _PARTS},
-        meta={"high_water_mark": 0, "columns": READINGS_COLUMNS},
-    )
-
-
-def ensure_readings_table(spark: SparkSession, table: str) -> DataFrame:
-    """Create the readings table at ``table`` when absent; never touch an
-    existing one.  Returns the table's current rows (empty when new)."""
+def ensure_readings_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Create the readings table ``table`` and its quarantine in ``folder`` when
+    absent; never touch an existing one.  Returns the table's current rows."""
     use_utc(spark)
-    if versioned.latest(spark, table) is None:
-        try:
-            versioned.commit(spark, table, _empty_version())
-        except versioned.ConcurrentCommitError:
-            pass
+    if ensure_table(spark, table, _STORED_SCHEMA, f"{folder}/readings", "fetch_date"):
+        set_property(spark, table, "last_id", "0")
+    ensure_table(spark, f"{table}_rejects", _STORED_REJECTS_SCHEMA, f"{folder}/rejects", "fetch_date")
     return read_readings(spark, table)
 
 
-def _current(spark: SparkSession, table: str) -> versioned.Version:
-    ensure_readings_table(spark, table)
-    return versioned.latest(spark, table)
-
-
-def read_readings(spark: SparkSession, table: str, with_fetch_date: bool = False) -> DataFrame:
-    """The stored readings: the seventeen columns of :data:`READINGS_SCHEMA`.
-
-    With ``with_fetch_date`` the partition column ``fetch_date`` is kept so
-    that filters on it prune whole days.
-    """
-    v = versioned.latest(spark, table)
-    folders = v.folders("readings") if v else []
-    df = versioned.read_folders(spark, table, "readings", folders, READINGS_SCHEMA)
-    cols = READINGS_COLUMNS + (["fetch_date"] if with_fetch_date and folders else [])
-    return df.select(*cols)
+def read_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The stored readings: the seventeen columns of :data:`READINGS_SCHEMA`."""
+    return spark.table(table).select(*READINGS_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, table: str) -> DataFrame:
     """Responses set aside by ingest runs, with the reason."""
-    v = versioned.latest(spark, table)
-    folders = v.folders("rejects") if v else []
-    return versioned.read_folders(spark, table, "rejects", folders, REJECTS_SCHEMA).select(*REJECTS_SCHEMA.names)
+    return spark.table(f"{table}_rejects").select(*REJECTS_SCHEMA.names)
 
 
-def read_seen_ids(spark: SparkSession, table: str, dates: list[dt.date] | None = None) -> DataFrame:
-    """Request ids already handled, optionally only for the given fetch dates."""
-    v = versioned.latest(spark, table)
-    folders = v.folders("seen") if v else []
-    if dates is not None:
-        wanted = {d.isoformat() for d in dates}
-        folders = [f for f in folders if (m := _DATE_DIR.search(f)) and m.group(1) in wanted]
-    df = versioned.read_folders(spark, table, "seen", folders, SEEN_SCHEMA)
-    return df.select("request_id", *(["fetch_date"] if folders else []))
+def known_requests(spark: SparkSession, table: str, days: list[dt.date]) -> DataFrame:
+    """Ids of the responses fetched on ``days`` that the table or its quarantine
+    holds."""
+    parts = [spark.table(name).where(F.col("fetch_date").isin(days)) for name in (table, f"{table}_rejects")]
+    return parts[0].select("request_id").union(parts[1].select("request_id")).where("request_id is not null")
 
 
 def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame, int]:
@@ -151,13 +113,13 @@ def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame,
     driver, observed while the offsets are built.
     """
     ordered = batch.orderBy(*order_by)
-    staged = versioned.reliable_checkpoint(
+    staged = reliable_checkpoint(
         ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     )
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     observed = Observation("numbered")
-    offset_df = versioned.reliable_checkpoint(
+    offset_df = reliable_checkpoint(
         counts.select("_pid", (F.lit(start) + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"), "_n")
         .observe(observed, F.sum("_n").alias("total"))
     )
@@ -170,86 +132,67 @@ def assign_ids(batch: DataFrame, start: int, order_by: list) -> tuple[DataFrame,
     return numbered.drop("_pid", "_pos", "_offset"), total
 
 
-def _write_parts(df: DataFrame, folder: str, by_date: bool) -> None:
-    writer = df.write.mode("errorifexists")
-    if by_date:
-        writer = writer.partitionBy("fetch_date")
-    writer.parquet(folder)
-
-
-def _with_fetch_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("fetch_date", F.to_date("fetched_at"))
-
-
-def append_numbered(
-    spark: SparkSession,
-    table: str,
-    batch: DataFrame,
-    order_by: list,
-    extra_parts: dict[str, tuple[DataFrame, bool]] | None = None,
-    meta_update: dict | None = None,
-) -> tuple[DataFrame, int]:
-    """Append ``batch`` (reading fields, no id) with new ids; commit any
-    ``extra_parts`` (``name -> (rows, partition_by_date)``) in the same
-    version.  Returns the appended rows and their count."""
-    v = _current(spark, table)
-    hwm = int(v.meta.get("high_water_mark", 0))
-    numbered, n = assign_ids(batch, hwm, order_by)
-    parts = {p: v.folders(p) for p in _PARTS}
-    new_version = v.version + 1
-    new_readings: list[str] = []
-    if n > 0:
-        folder = versioned.new_folder(table, "readings", new_version)
-        _write_parts(_with_fetch_date(_typed(numbered)), folder, by_date=True)
-        new_readings = versioned.list_partition_folders(spark, folder)
-        parts["readings"] += new_readings
-    for name, (rows, by_date) in (extra_parts or {}).items():
-        folder = versioned.new_folder(table, name, new_version)
-        _write_parts(rows, folder, by_date=by_date)
-        listed = versioned.list_partition_folders(spark, folder) if by_date else [folder]
-        parts[name] = parts.get(name, []) + listed
-    meta = dict(v.meta, high_water_mark=hwm + n, **(meta_update or {}))
-    versioned.commit(spark, table, versioned.Version(new_version, parts, meta))
-    appended = versioned.read_folders(spark, table, "readings", new_readings, READINGS_SCHEMA).select(*READINGS_COLUMNS)
-    return appended, n
+def _required(name: str) -> Column:
+    """The column, or a failed job where it is null: a write that lacks a
+    required value stores nothing."""
+    return F.coalesce(name, F.raise_error(F.lit(f"a reading without {name} can't be stored")))
+
+
+def _insert(readings: DataFrame, table: str) -> None:
+    """Store readings that have ids, by day."""
+    if "request_id" not in readings.columns:
+        readings = readings.withColumn("request_id", F.lit(None))
+    for name in REQUIRED:
+        readings = readings.withColumn(name, _required(name))
+    readings = readings.withColumn("fetch_date", F.to_date("fetched_at"))
+    readings.select([F.col(f.name).cast(f.dataType) for f in _STORED_SCHEMA]).write.insertInto(table)
+
+
+def append_numbered(spark: SparkSession, table: str, batch: DataFrame, order_by: list) -> tuple[DataFrame, int]:
+    """Append ``batch`` (reading fields, perhaps ``request_id``) with new ids.
+    Returns the appended rows and their number."""
+    last = int(table_property(spark, table, "last_id"))
+    numbered, n = assign_ids(batch, last, order_by)
+    if n:
+        set_property(spark, table, "last_id", str(last + n))
+        _insert(numbered, table)
+    return read_readings(spark, table).where(F.col("id").between(last + 1, last + n)), n
+
+
+def append_rejects(spark: SparkSession, table: str, rejects: DataFrame) -> int:
+    """Add responses with their reason to the quarantine; returns how many."""
+    counter = Observation("rejects")
+    rows = rejects.withColumn("fetch_date", F.to_date("fetched_at")).observe(counter, F.count("*").alias("rows"))
+    rows.select(*_STORED_REJECTS_SCHEMA.names).write.insertInto(f"{table}_rejects")
+    return int(counter.get.get("rows") or 0)
 
 
 def append_readings(spark: SparkSession, table: str, batch: DataFrame, order_by: list | None = None) -> DataFrame:
-    """Append parsed readings with new ids after the stored high-water mark.
+    """Append parsed readings with new ids after the last one given out.
 
     ``batch`` has the sixteen non-id reading columns.  Rows are never
     de-duplicated; appending the same batch twice stores it twice.  Ids
     increase in ``order_by`` order (by default the order rows are read in).
-    A NULL ``fetched_at`` becomes the time of the append.  Returns the
-    appended rows.
+    A NULL ``fetched_at`` becomes the time of the append; a NULL city fails the
+    append, and nothing is stored.  Returns the appended rows.
     """
     use_utc(spark)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if order_by is None:
         batch = batch.withColumn("_input_order", F.monotonically_increasing_id())
         order_by = ["_input_order"]
-    batch = batch.withColumn("fetched_at", F.coalesce(F.col("fetched_at"), instant(now)))
-    appended, _ = append_numbered(spark, table, batch, order_by)
-    return appended
+    batch = batch.withColumn("fetched_at", F.coalesce(F.col("fetched_at"), instant(dt.datetime.now(dt.timezone.utc))))
+    return append_numbered(spark, table, batch, order_by)[0]
 
 
-def adopt_readings(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    """Create a readings table from rows that already carry ids (for example
-    an existing store being moved).  The high-water mark becomes the largest
-    id.  Fails if the table already exists."""
-    use_utc(spark)
-    if versioned.latest(spark, table) is not None:
+def adopt_readings(spark: SparkSession, table: str, folder: str, rows: DataFrame) -> DataFrame:
+    """Create a readings table from rows that already carry ids (for example an
+    existing store being moved).  Fails if the table already exists."""
+    if spark.catalog.tableExists(table):
         raise FileExistsError(f"readings table {table} already exists")
-    typed = _typed(rows)
-    folder = versioned.new_folder(table, "readings", 1)
+    ensure_readings_table(spark, table, folder)
     observed = Observation("adopt")
-    _write_parts(_with_fetch_date(typed).observe(observed, F.max("id").alias("max_id")), folder, by_date=True)
-    max_id = observed.get.get("max_id") or 0
-    v = _empty_version()
-    versioned.commit(spark, table, v)
-    parts = {p: [] for p in _PARTS}
-    parts["readings"] = versioned.list_partition_folders(spark, folder)
-    versioned.commit(spark, table, versioned.Version(1, parts, dict(v.meta, high_water_mark=int(max_id))))
+    _insert(rows.observe(observed, F.max("id").alias("last")), table)
+    set_property(spark, table, "last_id", str(observed.get.get("last") or 0))
     return read_readings(spark, table)
 
 
@@ -259,7 +202,8 @@ _LEGACY_DECIMALS = ("temperature", "feels_like", "temp_min", "temp_max", "wind_s
 
 def convert_legacy(legacy: DataFrame) -> DataFrame:
     """Legacy rows converted to reading types, with ``_ok`` telling whether
-    the row converts (decimals fit DECIMAL(5,2), the time parses).
+    the row converts (there is a city, decimals fit DECIMAL(5,2), the time
+    parses).
 
     Doubles round half away from zero to 2 places from their shortest
     decimal form; the text time is read as UTC with optional fractional
@@ -267,81 +211,84 @@ def convert_legacy(legacy: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("fetched_at"), r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
     ts = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] XXX"))
-    cols, checks = [], [ts.isNotNull()]
-    for f in READINGS_SCHEMA.fields:
-        if f.name == "id":
-            continue
+    cols, ok = [], ts.isNotNull() & F.col("city").isNotNull()
+    for f in READINGS_SCHEMA.fields[1:]:
+        value = F.col(f.name)
         if f.name in _LEGACY_DECIMALS:
-            rounded = F.round(F.col(f.name).cast("decimal(38,18)"), 2)
-            fits = F.col(f.name).isNull() | (F.abs(rounded) < 1000)
-            checks.append(fits)
-            cols.append(F.when(F.abs(rounded) < 1000, rounded.cast("decimal(5,2)")).alias(f.name))
+            # NaN and numbers too large for the cast give NULL, which doesn't fit.
+            rounded = F.round(value.try_cast("decimal(38,18)"), 2)
+            fits = F.coalesce(F.abs(rounded) < 1000, F.lit(False))
+            ok = ok & (value.isNull() | fits)
+            value = F.when(fits, rounded.cast("decimal(5,2)"))
         elif f.name == "fetched_at":
-            cols.append(ts.alias("fetched_at"))
-        else:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
+            value = ts
+        cols.append(value.cast(f.dataType).alias(f.name))
     return legacy.select(F.col("id").alias("_legacy_id"), *cols, ok.alias("_ok"))
 
 
 def migrate_readings(spark: SparkSession, legacy: DataFrame | None, table: str) -> tuple[DataFrame, int, int]:
     """Copy legacy readings into the readings table with new ids.
 
-    Ids follow the legacy id order.  Rows whose decimals do not fit or whose
-    time does not parse are skipped and counted.  A missing (None) or empty
-    source appends nothing.  Running again appends the rows again.
-    Returns (appended rows, migrated count, skipped count).
+    Ids follow the legacy id order.  Rows that don't convert are skipped and
+    counted.  A missing (None) or empty source appends nothing.  Running again
+    appends the rows again.  Returns (appended rows, migrated count, skipped
+    count).
     """
     use_utc(spark)
-    ensure_readings_table(spark, table)
     if legacy is None:
         return read_readings(spark, table).limit(0), 0, 0
-    converted = versioned.reliable_checkpoint(convert_legacy(legacy))
-    stats = converted.agg(F.count_if("_ok").alias("ok"), F.count_if(~F.col("_ok")).alias("bad")).first()
-    migrated, skipped = int(stats["ok"] or 0), int(stats["bad"] or 0)
-    if migrated == 0:
-        return read_readings(spark, table).limit(0), 0, skipped
-    good = converted.where("_ok").drop("_ok")
-    appended, _ = append_numbered(spark, table, good, ["_legacy_id"])
+    converted = reliable_checkpoint(convert_legacy(legacy))
+    skipped = converted.where("not _ok").count()
+    appended, migrated = append_numbered(spark, table, converted.where("_ok").drop("_ok"), ["_legacy_id"])
     return appended, migrated, skipped
 
 
 def apply_retention(spark: SparkSession, table: str, days: int, as_of: dt.datetime) -> DataFrame:
     """Remove readings strictly older than ``as_of - days * 24h``.
 
-    Whole expired days leave the table's next version without being read;
-    only the day holding the cutoff is rewritten.  Earlier versions stay
-    readable until their files are reclaimed.  Returns the table afterwards.
+    Only the day of the cutoff is read in full and rewritten; earlier days
+    become empty.  Returns the table afterwards.
     """
     use_utc(spark)
-    v = _current(spark, table)
-    if as_of.tzinfo is not None:
-        as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    cutoff = as_of - dt.timedelta(days=days)
-    cutoff_day = cutoff.date()
-    keep, boundary = [], []
-    for folder in v.folders("readings"):
-        m = _DATE_DIR.search(folder)
-        day = dt.date.fromisoformat(m.group(1)) if m else None
-        if day is None or day > cutoff_day:
-            keep.append(folder)
-        elif day == cutoff_day:
-            boundary.append(folder)
-    parts = {p: v.folders(p) for p in _PARTS}
-    new_version = v.version + 1
-    if boundary:
-        rows = versioned.read_folders(spark, table, "readings", boundary, READINGS_SCHEMA).select(*READINGS_COLUMNS)
-        survivors = rows.where(F.col("fetched_at") >= instant(cutoff))
-        folder = versioned.new_folder(table, "readings", new_version)
-        _write_parts(_with_fetch_date(survivors), folder, by_date=True)
-        keep += versioned.list_partition_folders(spark, folder)
-    parts["readings"] = keep
-    versioned.commit(spark, table, versioned.Version(new_version, parts, dict(v.meta)))
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    cutoff = as_of.astimezone(dt.timezone.utc) - dt.timedelta(days=days)
+    stored, last_day = spark.table(table), F.lit(cutoff.date())
+    older = stored.where((F.col("fetch_date") < last_day) | ((F.col("fetch_date") == last_day) & (F.col("fetched_at") < instant(cutoff))))
+    expired = [row[0] for row in older.select("fetch_date").distinct().collect()]
+    kept = stored.where((F.col("fetch_date") == last_day) & (F.col("fetched_at") >= instant(cutoff)))
+    replace_days(spark, table, kept, sorted({*expired, cutoff.date()}) if expired else [])
     return read_readings(spark, table)
 
 
+def remove_duplicates(spark: SparkSession, table: str) -> int:
+    """Keep the reading with the greatest id of every city and instant; returns
+    the number of rows removed.  Only days with extra copies are rewritten."""
+    use_utc(spark)
+    stored = spark.table(table)
+    copies = stored.groupBy("fetch_date", "city", "fetched_at").agg((F.count("*") - 1).alias("extra")).where("extra > 0")
+    days = {row["fetch_date"]: row["extra"] for row in copies.groupBy("fetch_date").agg(F.sum("extra").alias("extra")).collect()}
+    newest = F.row_number().over(Window.partitionBy("fetch_date", "city", "fetched_at").orderBy(F.desc("id")))
+    kept = stored.where(F.col("fetch_date").isin([*days])).withColumn("_n", newest).where("_n = 1").drop("_n")
+    replace_days(spark, table, kept, [*days])
+    return sum(days.values())
+
+
+def publish_latest_view(spark: SparkSession, table: str, view: str) -> DataFrame:
+    """Publish each city's most recent stored reading as the view ``view``.  It
+    reads the table, so later appends and deletions show at once."""
+    columns = ", ".join(READINGS_COLUMNS)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT {columns} FROM (
+          SELECT *, row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, id DESC) AS place FROM {table}
+        ) WHERE place = 1
+        """
+    )
+    return spark.table(view)
+
+
 def table_stats(readings: DataFrame) -> DataFrame:
     """Row count and readable size of the files behind ``readings``.
 
@@ -355,11 +302,3 @@ def table_stats(readings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         pretty_size(F.coalesce(F.sum("bytes"), F.lit(0))).alias("table_size"),
     )
-
-
-def stored_table_stats(spark: SparkSession, table: str) -> DataFrame:
-    """:func:`table_stats` of a readings table folder."""
-    v = versioned.latest(spark, table)
-    if v is None or not v.folders("readings"):
-        return small_frame(spark, [(0, "0 bytes")], "total_rows bigint, table_size string")
-    return table_stats(read_readings(spark, table))

@@ -1,12 +1,11 @@
 """Current conditions per city and threshold alerts, kept up to date from
-the landed-response stream.
+landed responses.
 
-The stream keeps, per city, the valid reading with the greatest
-``(fetched_at, request_id)``; each micro-batch emits the cities whose best
-reading may have changed.  The sink merges them into the current-conditions
-snapshot keeping the greater of the stored and the new reading, so a late
-arrival never replaces a newer reading, and re-derives the alerts of exactly
-those cities, so an alert disappears once a newer reading clears it.
+The current-conditions table holds, per city, the valid reading with the
+greatest ``(fetched_at, request_id)``.  Each micro-batch competes with the
+stored rows, so a late arrival or a replay never replaces a newer reading.
+Alerts are a view over that table: one disappears as soon as a newer reading
+clears it.
 """
 
 from __future__ import annotations
@@ -15,84 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.weather_json import READING_FIELDS, classify_responses
 from quarry.operators.readings import HEAT_LIMIT_C, HUMIDITY_LIMIT_PCT, WIND_LIMIT_MS
+from quarry.plans.weather_ingest import valid_readings
+from quarry.sources.catalog import ensure_table, replace_rows
 from quarry.sources.readings_store import READINGS_SCHEMA
-from quarry.sources.versioned import reliable_checkpoint
 from quarry.streaming.landed import read_landed, start
-from quarry.streaming.snapshots import read_snapshot, replace_keys, replace_rows_of
-
-CURRENT = "current"
-ALERTS = "alerts"
 
 CURRENT_SCHEMA = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("request_id", T.LongType())]
     + [f for f in READINGS_SCHEMA.fields if f.name not in ("id", "city")]
 )
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("city", T.StringType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("value", T.DecimalType(7, 2)),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
 # (metric, limit): a reading breaches a metric when strictly above its limit.
 LIMITS = (("temperature", HEAT_LIMIT_C), ("humidity", HUMIDITY_LIMIT_PCT), ("wind_speed", WIND_LIMIT_MS))
 
 
-def latest_per_city(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: each city's valid reading with the greatest
-    (fetched_at, request_id)."""
-    valid = classify_responses(stream).where(F.col("reason").isNull())
-    fields = ["request_id"] + [c for c in READING_FIELDS if c != "city"]
-    best = valid.groupBy("city").agg(
-        F.max_by(F.struct(*fields), F.struct("fetched_at", "request_id")).alias("r")
-    )
-    return best.select("city", "r.*")
-
-
-def alerts_of(current: DataFrame) -> DataFrame:
-    """One row per (city, metric) whose current value breaches its limit."""
-    rows = None
-    for metric, limit in LIMITS:
-        part = current.where(F.col(metric) > F.lit(limit)).select(
-            "city", F.lit(metric).alias("metric"), F.col(metric).cast("decimal(7,2)").alias("value"), "fetched_at"
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+def latest_per_city(readings: DataFrame) -> DataFrame:
+    """Each city's reading with the greatest (fetched_at, request_id)."""
+    row = F.struct(*(name for name in CURRENT_SCHEMA.names if name != "city"))
+    best = readings.groupBy("city").agg(F.max_by(row, F.struct("fetched_at", "request_id")).alias("row"))
+    return best.select("city", "row.*")
 
 
-def _merge_current(batch: DataFrame, root: str, batch_id: int, with_alerts: bool) -> None:
-    spark = batch.sparkSession
-    # Read several times below; checkpointed so the stateful stage runs once.
-    batch = reliable_checkpoint(batch)
-    replace_keys(spark, root, CURRENT, batch, ["city"], CURRENT_SCHEMA, pick_latest_by=["fetched_at", "request_id"],
-                 meta={"last_batch": batch_id})
-    if with_alerts:
-        current = read_snapshot(spark, root, CURRENT, CURRENT_SCHEMA)
-        touched = batch.select("city").distinct()
-        fresh = alerts_of(current.join(touched, "city", "left_semi"))
-        replace_rows_of(spark, root, ALERTS, fresh, ["city"], touched, ALERT_SCHEMA)
+def run_latest_upsert(spark: SparkSession, landing: str, table: str, folder: str, checkpoint: str, available_now: bool = True):
+    """Start the stream into the current-conditions table ``table``, created in
+    ``folder`` when absent."""
+    ensure_table(spark, table, CURRENT_SCHEMA, folder)
 
+    def merge(batch, batch_id):
+        session = batch.sparkSession
+        replace_rows(session, table, latest_per_city(session.table(table).unionByName(valid_readings(batch))))
 
-def run_latest_upsert(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True):
-    """Start the current-conditions stream into the snapshot folder ``root``."""
-    best = latest_per_city(read_landed(spark, landing))
-    sink = best.writeStream.outputMode("update").foreachBatch(lambda b, i: _merge_current(b, root, i, False))
-    return start(sink, checkpoint, available_now)
+    return start(read_landed(spark, landing).writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def run_threshold_alerts(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True):
-    """Start the alerts stream; keeps current conditions and alerts in ``root``."""
-    best = latest_per_city(read_landed(spark, landing))
-    sink = best.writeStream.outputMode("update").foreachBatch(lambda b, i: _merge_current(b, root, i, True))
-    return start(sink, checkpoint, available_now)
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return read_snapshot(spark, root, CURRENT, CURRENT_SCHEMA)
-
-
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return read_snapshot(spark, root, ALERTS, ALERT_SCHEMA)
+def publish_alerts(spark: SparkSession, table: str, view: str) -> DataFrame:
+    """Publish the view ``view``: one row per city and measure whose current
+    value in ``table`` is above its limit."""
+    alerts = " UNION ALL ".join(
+        f"SELECT city, '{metric}' AS metric, CAST({metric} AS DECIMAL(7,2)) AS value, fetched_at FROM {table} WHERE {metric} > {limit}"
+        for metric, limit in LIMITS
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {alerts}")
+    return spark.table(view)

@@ -1,10 +1,9 @@
-"""Streaming per-city hourly rollup of valid landed readings.
+"""Hourly averages per city, kept up to date from landed responses.
 
-State: the request ids seen so far (``dropDuplicates``, so a replay counts
-once) and per (city, hour) the exact partial sums a mean needs.  No
-watermark is set because a response may land late by any amount; every late
-reading updates its hour.  In update mode each micro-batch emits only the
-hours that changed, and the sink rewrites only the days those hours fall on.
+Each micro-batch is ingested into the readings table, which ignores replays,
+and then the hours of the days it touched are computed again from the stored
+readings.  A response may land late by any amount, and a batch that is
+delivered again gives the same hours.  No state grows between batches.
 """
 
 from __future__ import annotations
@@ -13,65 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.weather_json import classify_responses
-from quarry.sources.versioned import reliable_checkpoint
+from quarry.functions.numeric import exact_mean
+from quarry.plans.weather_ingest import ingest_responses
+from quarry.sources.catalog import ensure_table, replace_days
 from quarry.streaming.landed import read_landed, start
-from quarry.streaming.snapshots import read_snapshot, replace_keys
 
-PART = "hourly"
-STATE_SCHEMA = T.StructType(
+HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),
         T.StructField("hour", T.TimestampType()),
         T.StructField("readings", T.LongType()),
-        T.StructField("temp_sum", T.DecimalType(22, 2)),
-        T.StructField("temp_n", T.LongType()),
-        T.StructField("humidity_sum", T.LongType()),
-        T.StructField("humidity_n", T.LongType()),
+        T.StructField("avg_temp", T.DoubleType()),
+        T.StructField("avg_humidity", T.DoubleType()),
         T.StructField("max_wind_speed", T.DecimalType(5, 2)),
     ]
 )
 
 
-def hourly_partials(valid: DataFrame) -> DataFrame:
-    """Per (city, UTC hour): counts and exact sums behind the means."""
-    return valid.groupBy("city", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("temperature").cast("decimal(22,2)")).cast("decimal(22,2)").alias("temp_sum"),
-        F.count("temperature").alias("temp_n"),
-        F.sum(F.col("humidity").cast("bigint")).alias("humidity_sum"),
-        F.count("humidity").alias("humidity_n"),
+def hourly_rollup(readings: DataFrame) -> DataFrame:
+    """Per city and UTC hour: number of readings, mean temperature (2 decimals)
+    and humidity (1 decimal), strongest wind."""
+    return readings.groupBy("city", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+        F.count("*").alias("readings"),
+        exact_mean("temperature", 2, scale=2).alias("avg_temp"),
+        exact_mean("humidity", 1).alias("avg_humidity"),
         F.max("wind_speed").alias("max_wind_speed"),
     )
 
 
-def finish(partials: DataFrame) -> DataFrame:
-    """Means rounded half away from zero: temperature 2 dp, humidity 1 dp."""
-    t = F.round(F.try_divide(F.col("temp_sum"), F.col("temp_n").cast("decimal(12,0)")), 2).cast("double")
-    h = F.round(F.try_divide(F.col("humidity_sum").cast("decimal(20,0)"), F.col("humidity_n").cast("decimal(12,0)")), 1).cast("double")
-    return partials.select("city", "hour", "readings", t.alias("avg_temp"), h.alias("avg_humidity"), "max_wind_speed")
+def run_hourly_rollup(
+    spark: SparkSession, landing: str, table: str, target: str, folder: str, checkpoint: str, available_now: bool = True
+):
+    """Start the stream into the readings table ``table`` and the table
+    ``target`` of hourly averages, created in ``folder`` when absent."""
+    ensure_table(spark, target, T.StructType([*HOURLY_SCHEMA, T.StructField("day", T.DateType())]), folder, "day")
 
+    def refresh(batch, batch_id):
+        session = batch.sparkSession
+        ingest_responses(session, table, batch)
+        days = [row[0] for row in batch.select(F.to_date("fetched_at")).distinct().collect()]
+        readings = session.table(table).where(F.col("fetch_date").isin(days))
+        replace_days(session, target, hourly_rollup(readings).withColumn("day", F.to_date("hour")), days)
 
-def valid_stream(stream: DataFrame) -> DataFrame:
-    """Valid landed readings, one per request id."""
-    return classify_responses(stream).where(F.col("reason").isNull()).drop("reason", "body", "status").dropDuplicates(["request_id"])
-
-
-def run_hourly_rollup(spark: SparkSession, landing: str, target: str, checkpoint: str, available_now: bool = True):
-    """Start the rollup stream into the snapshot folder ``target``."""
-
-    def merge(batch, batch_id):
-        # The merge reads the batch more than once; a reliable checkpoint
-        # keeps it from re-running the stateful stage and survives a lost
-        # executor.
-        batch = reliable_checkpoint(batch)
-        replace_keys(batch.sparkSession, target, PART, batch, ["city", "hour"], STATE_SCHEMA, day_col="hour",
-                     meta={"last_batch": batch_id})
-
-    partials = hourly_partials(valid_stream(read_landed(spark, landing)))
-    return start(partials.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    return start(read_landed(spark, landing).writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
 def read_hourly_rollup(spark: SparkSession, target: str) -> DataFrame:
-    """The rollup as it stands: one row per (city, hour)."""
-    return finish(read_snapshot(spark, target, PART, STATE_SCHEMA))
+    """The averages as they stand: one row per (city, hour)."""
+    return spark.table(target).select(*HOURLY_SCHEMA.names)

@@ -1,4 +1,4 @@
-"""Cutoffs on hosts outside UTC, commits that stop halfway, and split ties."""
+"""Cutoffs on hosts outside UTC, and split ties."""
 
 import datetime as dt
 import time
@@ -7,7 +7,6 @@ import pytest
 
 from quarry.operators.readings import recent_readings
 from quarry.operators.sampling import _quotas
-from quarry.sources import versioned
 
 
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
@@ -24,14 +23,5 @@ def test_cutoff_ignores_the_hosts_zone(spark, monkeypatch, zone, aware):
         time.tzset()
 
 
-def test_unfinished_commit_leaves_the_last_version(spark, scratch):
-    versioned.commit(spark, scratch, versioned.Version(0, {"rows": []}, {}))
-    with open(versioned._log_path(scratch, 1) + ".abc.draft", "w"):
-        pass
-    assert versioned.latest(spark, scratch).version == 0
-    with pytest.raises(versioned.ConcurrentCommitError):
-        versioned.commit(spark, scratch, versioned.Version(0, {}, {}))
-
-
 def test_spare_test_row_goes_to_the_largest_class_on_ties():
     assert _quotas({"a": 1, "b": 4, "c": 1}, 0.3) == {"a": 0, "b": 2, "c": 0}

@@ -1,19 +1,18 @@
-"""Small JVM-side frames, id numbering, versioned commits and keyed snapshot
-merges, each checked against a brute-force or round-trip expectation."""
+"""Small JVM-side frames, id numbering, tables whose rows are replaced, and
+exports, each checked against a brute-force or round-trip expectation."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
+from uuid import uuid4
 
-import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources import versioned
+from quarry.sources.catalog import ensure_table, replace_days, replace_rows
+from quarry.sources.export import export_csv, read_export
 from quarry.sources.readings_store import assign_ids
 from quarry.sources.tables import empty_frame, small_frame
-from quarry.streaming.snapshots import read_snapshot, replace_keys
 
 ODD_SCHEMA = "name string, amount decimal(7,2), at timestamp, n bigint, ok boolean"
 ODD_ROWS = [
@@ -56,58 +55,36 @@ def test_assign_ids_empty(spark):
     assert total == 0 and numbered.count() == 0
 
 
-def test_commit_same_version_twice_fails(spark, scratch):
-    root = f"{scratch}/v"
-    versioned.commit(spark, root, versioned.Version(0, {}, {}))
-    with pytest.raises(versioned.ConcurrentCommitError):
-        versioned.commit(spark, root, versioned.Version(0, {}, {}))
-    assert versioned.latest(spark, root).version == 0
-
-
-SNAP = T.StructType(
-    [
-        T.StructField("city", T.StringType()),
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("v", T.LongType()),
-    ]
-)
-
-
-def _snap_rows(spark, rows):
-    return spark.createDataFrame(rows, SNAP)
-
-
-def test_replace_keys_by_day_keeps_untouched_days(spark, scratch):
-    root = f"{scratch}/snap"
-    h = dt.datetime
-    first = [("a", h(2024, 1, 1, 1), 1), ("b", h(2024, 1, 1, 2), 2), ("a", h(2024, 1, 2, 5), 3)]
-    replace_keys(spark, root, "p", _snap_rows(spark, first), ["city", "hour"], SNAP, day_col="hour")
-    # A late update of one key on day 1 and a new key on day 3.
-    second = [("a", h(2024, 1, 1, 1), 10), ("c", h(2024, 1, 3, 0), 4)]
-    replace_keys(spark, root, "p", _snap_rows(spark, second), ["city", "hour"], SNAP, day_col="hour")
-    got = sorted(tuple(r) for r in read_snapshot(spark, root, "p", SNAP).collect())
-    want = sorted([("a", h(2024, 1, 1, 1), 10), ("b", h(2024, 1, 1, 2), 2), ("a", h(2024, 1, 2, 5), 3), ("c", h(2024, 1, 3, 0), 4)])
-    assert got == want
-
-
-def test_replace_keys_latest_wins_over_late_arrival(spark, scratch):
-    root = f"{scratch}/cur"
-    h = dt.datetime
-    replace_keys(spark, root, "c", _snap_rows(spark, [("a", h(2024, 1, 2), 2)]), ["city"], SNAP, pick_latest_by=["hour", "v"])
-    # An older reading lands late and must not replace the newer one.
-    replace_keys(spark, root, "c", _snap_rows(spark, [("a", h(2024, 1, 1), 9), ("b", h(2024, 1, 1), 1)]), ["city"], SNAP,
-                 pick_latest_by=["hour", "v"])
-    got = sorted(tuple(r) for r in read_snapshot(spark, root, "c", SNAP).collect())
-    assert got == [("a", h(2024, 1, 2), 2), ("b", h(2024, 1, 1), 1)]
-
-
-def test_snapshot_file_count_stays_bounded(spark, scratch):
-    root = f"{scratch}/files"
-    h = dt.datetime
-    for i in range(4):
-        rows = [(f"c{j}", h(2024, 1, 1 + j % 3, i), i) for j in range(30)]
-        replace_keys(spark, root, "p", _snap_rows(spark, rows), ["city", "hour"], SNAP, day_col="hour")
-    snap = read_snapshot(spark, root, "p", SNAP)
-    files = snap.select(F.input_file_name()).distinct().count()
-    assert snap.count() == 30 * 4
-    assert files <= int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+DAYS = T.StructType([T.StructField("city", T.StringType()), T.StructField("v", T.LongType()), T.StructField("day", T.DateType())])
+
+
+def test_replaced_days_leave_the_others(spark, scratch):
+    name, day = "t" + uuid4().hex, dt.date
+    assert ensure_table(spark, name, DAYS, f"{scratch}/it's", "day")
+    assert not ensure_table(spark, name, DAYS, scratch, "day")
+    rows = [("a", 1, day(2024, 1, 1)), ("b", 2, day(2024, 1, 1)), ("a", 3, day(2024, 1, 2)), ("a", 4, day(2024, 1, 3))]
+    spark.createDataFrame(rows, DAYS).write.insertInto(name)
+    kept = spark.table(name).where("v = 2")
+    new = kept.union(spark.createDataFrame([("c", 9, day(2024, 1, 9))], DAYS))
+    replace_days(spark, name, new, [day(2024, 1, 1), day(2024, 1, 2), day(2024, 1, 9)])
+    assert sorted(r.v for r in spark.table(name).collect()) == [2, 4, 9]
+    # An emptied day stays empty when new rows land on it.
+    spark.createDataFrame([("d", 5, day(2024, 1, 2))], DAYS).write.insertInto(name)
+    assert sorted(r.v for r in spark.table(name).collect()) == [2, 4, 5, 9]
+
+
+def test_replaced_rows_may_come_from_the_table(spark, scratch):
+    name = "t" + uuid4().hex
+    ensure_table(spark, name, DAYS, scratch)
+    for v in range(3):
+        new = spark.createDataFrame([("a", v, None)], DAYS)
+        replace_rows(spark, name, spark.table(name).where("v <> 1").union(new))
+    assert sorted(r.v for r in spark.table(name).collect()) == [0, 2]
+
+
+def test_an_export_replaces_the_earlier_one(spark, scratch):
+    name = "t" + uuid4().hex
+    odd = small_frame(spark, ODD_ROWS, ODD_SCHEMA)
+    assert export_csv(odd.limit(2), name, scratch) == 2
+    assert export_csv(odd, name, scratch) == len(ODD_ROWS)
+    assert sorted(map(str, read_export(spark, name).collect())) == sorted(map(str, odd.collect()))

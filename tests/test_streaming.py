@@ -5,10 +5,9 @@ response (a brute-force check of incremental correctness)."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from uuid import uuid4
 
-from quarry.functions.weather_json import classify_responses
-from quarry.plans.weather_ingest import ingest_responses
+from quarry.plans.weather_ingest import ingest_responses, valid_readings
 from quarry.sources import readings_store as store
 from quarry.sources.tables import load_table
 from quarry.streaming import current, rollup
@@ -36,33 +35,39 @@ def _land_and_run(spark, landing: str, start_run):
     start_run().awaitTermination()
 
 
-def _valid(spark):
-    return classify_responses(_raw(spark)).where(F.col("reason").isNull()).dropDuplicates(["request_id"])
+def _readings_table(spark, folder):
+    table = "t" + uuid4().hex
+    store.ensure_readings_table(spark, table, folder)
+    return table
 
 
 def test_hourly_rollup_matches_one_batch(spark, scratch):
-    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/rollup", f"{scratch}/ckpt"
-    _land_and_run(spark, landing, lambda: rollup.run_hourly_rollup(spark, landing, target, ckpt))
-    got = rows_of(rollup.read_hourly_rollup(spark, target))
-    want = rows_of(rollup.finish(rollup.hourly_partials(_valid(spark).drop("reason", "body", "status"))))
+    landing, table = f"{scratch}/landing", _readings_table(spark, f"{scratch}/table")
+    hourly = (f"{table}_hourly", f"{scratch}/hourly", f"{scratch}/ckpt")
+    _land_and_run(spark, landing, lambda: rollup.run_hourly_rollup(spark, landing, table, *hourly))
+    got = rows_of(rollup.read_hourly_rollup(spark, hourly[0]))
     assert got
-    assert_same_rows(got, want, ordered=False)
+    assert_same_rows(got, rows_of(rollup.hourly_rollup(valid_readings(_raw(spark)))), ordered=False)
 
 
 def test_current_conditions_and_alerts_match_one_batch(spark, scratch):
-    landing, root, ckpt = f"{scratch}/landing", f"{scratch}/current", f"{scratch}/ckpt"
-    _land_and_run(spark, landing, lambda: current.run_threshold_alerts(spark, landing, root, ckpt))
-    want_current = current.latest_per_city(_raw(spark))
-    got = rows_of(current.read_current(spark, root))
-    assert_same_rows(got, rows_of(want_current.select(*current.CURRENT_SCHEMA.names)), ordered=False)
-    got_alerts = rows_of(current.read_alerts(spark, root))
-    assert_same_rows(got_alerts, rows_of(current.alerts_of(want_current)), ordered=False)
+    landing, table = f"{scratch}/landing", "t" + uuid4().hex
+    _land_and_run(spark, landing, lambda: current.run_latest_upsert(spark, landing, table, f"{scratch}/current", f"{scratch}/ckpt"))
+    want = rows_of(current.latest_per_city(valid_readings(_raw(spark))).select(*current.CURRENT_SCHEMA.names))
+    assert_same_rows(rows_of(spark.table(table)), want, ordered=False)
+    limits = {"temperature": 25, "humidity": 80, "wind_speed": 10}
+    place = {name: i for i, name in enumerate(current.CURRENT_SCHEMA.names)}
+    breaches = [
+        (row[0], name, float(row[place[name]]), row[place["fetched_at"]])
+        for row in want for name, limit in limits.items() if (row[place[name]] or 0) > limit
+    ]
+    assert_same_rows(rows_of(current.publish_alerts(spark, table, f"{table}_alerts")), breaches, ordered=False)
 
 
 def test_ingest_stream_matches_one_batch(spark, scratch):
-    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
-    _land_and_run(spark, landing, lambda: run_ingest_stream(spark, landing, table, ckpt))
-    once = f"{scratch}/once"
+    landing, table = f"{scratch}/landing", _readings_table(spark, f"{scratch}/table")
+    _land_and_run(spark, landing, lambda: run_ingest_stream(spark, landing, table, f"{scratch}/ckpt"))
+    once = _readings_table(spark, f"{scratch}/once")
     ingest_responses(spark, once, _raw(spark))
     streamed = store.read_readings(spark, table)
     # Ids follow landing order, so they differ from a one-shot run; each id

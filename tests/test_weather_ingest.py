@@ -2,6 +2,7 @@
 DuckDB statement of the rules, plus hand-made edge rows."""
 
 import datetime as dt
+from uuid import uuid4
 
 import pytest
 
@@ -29,7 +30,8 @@ def test_valid_readings_match_reference(spark, scale):
 
 def test_ingest_run_is_idempotent(spark, scratch):
     raw = load_table(spark, data_dir("odd"), "weather_raw")
-    table = f"{scratch}/readings"
+    table = "t" + uuid4().hex
+    S.ensure_readings_table(spark, table, scratch)
     first = I.ingest_responses(spark, table, raw)
     again = I.ingest_responses(spark, table, raw)
     assert again.appended_rows == 0 and again.rejected_rows == 0
