@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ordering import exact_quantiles
 from quarry.sources.tables import empty_frame, small_frame
 
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -86,12 +87,17 @@ def attach_target(features: DataFrame, target: DataFrame, key: str = "row_id") -
     return features.join(target, key, "left")
 
 
-def _mode_row(df: DataFrame, name: str) -> DataFrame:
-    """(column_name, mode, frequency) for one column: most frequent non-NULL
-    value, the smallest winning a tie (native order: bytes or numbers)."""
+def _mode(df: DataFrame, name: str) -> DataFrame:
+    """One row ``b``: the most frequent non-NULL value ``v`` of a column and its
+    frequency ``n``, the smallest value winning a tie (native order: bytes or
+    numbers).  Values are counted by groups, never gathered."""
     counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    best = counts.agg(F.min_by(F.struct("v", "n"), F.struct((-F.col("n")).alias("k"), F.col("v"))).alias("b"))
-    return best.select(
+    return counts.agg(F.min_by(F.struct("v", "n"), F.struct((-F.col("n")).alias("k"), F.col("v"))).alias("b"))
+
+
+def _mode_row(df: DataFrame, name: str) -> DataFrame:
+    """(column_name, mode, frequency) for one column."""
+    return _mode(df, name).select(
         F.lit(name).alias("column_name"),
         F.col("b.v").cast("string").alias("mode"),
         F.coalesce(F.col("b.n"), F.lit(0)).cast("bigint").alias("frequency"),
@@ -108,10 +114,9 @@ def column_mode(df: DataFrame, columns) -> DataFrame:
 
 
 def column_modes(df: DataFrame, columns) -> dict:
-    """Mode of each listed column as a Python value (None for a column with
-    no values), from one aggregate; ties go to the smallest value."""
-    row = df.agg(*[F.mode(c, True).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Mode of each listed column as a Python value (None for a column with no
+    values); ties go to the smallest value."""
+    return {c: (_mode(df, c).first()["b"] or {"v": None})["v"] for c in columns}
 
 
 def impute_mode(df: DataFrame, columns) -> DataFrame:
@@ -126,50 +131,33 @@ def impute_mode(df: DataFrame, columns) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns=None) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, min, interpolated
-    quartiles, max, over non-NULL values; one aggregate for all columns."""
-    columns = columns or numeric_columns(df)
+    quartiles, max, over non-NULL values."""
+    columns = list(columns or numeric_columns(df))
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("pos"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"n{i}").cast("bigint").alias("count"),
-                    F.col(f"m{i}").alias("mean"),
-                    F.col(f"s{i}").alias("std"),
-                    F.col(f"lo{i}").alias("min"),
-                    F.col(f"q{i}")[0].alias("p25"),
-                    F.col(f"q{i}")[1].alias("p50"),
-                    F.col(f"q{i}")[2].alias("p75"),
-                    F.col(f"hi{i}").alias("max"),
-                )
-                for i, c in enumerate(columns)
-            ]
-        )
+        aggs.append(F.struct(F.count(x), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)).alias(str(i)))
+    stats = df.agg(*aggs).first()
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    rows = []
+    for (count, mean, std, low, high), c in zip(stats, columns):
+        rows.append((c, count, mean, std, low, *(quartiles[c] or [None] * 3), high))
+    return small_frame(
+        df.sparkSession,
+        rows,
+        "column_name string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
     )
-    return stats.select(rows).orderBy("pos").drop("pos")
 
 
 def column_stats(df: DataFrame, column: str = "age") -> DataFrame:
     """Mean, min, max, median and sample deviation of one column."""
     x = F.col(column)
+    median = (exact_quantiles(df, [column], [0.5])[column] or [None])[0]
     return df.agg(
         F.avg(x.cast("double")).alias("mean"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-        F.median(x.cast("double")).alias("median"),
+        F.lit(median).cast("double").alias("median"),
         F.stddev_samp(x.cast("double")).alias("std"),
     )
 
@@ -200,7 +188,7 @@ def box_stats(df: DataFrame, column: str = "age") -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR of the box,
     and the number of values beyond each whisker."""
     x = F.col(column).cast("double")
-    q = df.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).first()["q"]
+    q = exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column]
     spark = df.sparkSession
     schema = (
         "q1 double, median double, q3 double, iqr double, lower_whisker double, upper_whisker double, "
