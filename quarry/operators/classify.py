@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.sources.readings_store import assign_ids
-from quarry.sources.tables import small_frame
+from quarry.sources.tables import reliable_checkpoint, small_frame
+
+#: Most codes of one column that are sent to every task.
+BROADCAST_CODES = 1_000_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -49,19 +52,22 @@ def label_codes(df: DataFrame, columns) -> DataFrame:
 
 
 def label_encode(df: DataFrame, columns, keep_other: bool = True) -> DataFrame:
-    """Replace each listed column by its ordinal code; NULL stays NULL."""
-    book = label_codes(df, columns)
+    """Replace each listed column by its ordinal code; NULL stays NULL.
+
+    A column's codes are sent to every task while there are at most
+    ``BROADCAST_CODES`` of them, so the table isn't shuffled by values such as
+    yes and no.
+    """
+    book = reliable_checkpoint(label_codes(df, columns))
+    sizes = {row["column"]: row["n"] for row in book.groupBy("column").agg(F.count("*").alias("n")).collect()}
     out = df
     for c in columns:
         numeric = isinstance(df.schema[c].dataType, _NUMERIC)
-        codes = book.where(F.col("column") == F.lit(c))
-        if numeric:
-            codes = codes.select(F.col("d").alias("_k"), F.col("code").alias("_code"))
-            key = F.col(c).cast("decimal(38,10)")
-        else:
-            codes = codes.select(F.col("s").alias("_k"), F.col("code").alias("_code"))
-            key = F.col(c).cast("string")
-        out = out.withColumn("_k", key).join(codes, "_k", "left").withColumn(c, F.col("_code")).drop("_k", "_code")
+        value, kind = ("d", "decimal(38,10)") if numeric else ("s", "string")
+        codes = book.where(F.col("column") == F.lit(c)).select(F.col(value).alias("_k"), F.col("code").alias("_code"))
+        if sizes.get(c, 0) <= BROADCAST_CODES:
+            codes = F.broadcast(codes)
+        out = out.withColumn("_k", F.col(c).cast(kind)).join(codes, "_k", "left").withColumn(c, F.col("_code")).drop("_k", "_code")
     ordered = out.select(*df.columns)
     return ordered if keep_other else ordered.select("row_id", *columns)
 

@@ -200,6 +200,22 @@ def fetch_coverage(w: DataFrame) -> DataFrame:
     return out.withColumn("hours_covered", hours_between(F.col("first_fetch"), F.col("last_fetch"))).orderBy("city")
 
 
+def reading_gaps(w: DataFrame) -> DataFrame:
+    """Longest runs of UTC hours without a reading, within each city's span.
+
+    A gap lies between two neighbouring hours with readings that are more than
+    an hour apart, so no calendar of hours is built.
+    """
+    hours = w.select("city", F.date_trunc("hour", "fetched_at").alias("hour")).distinct()
+    before = F.lag("hour").over(Window.partitionBy("city").orderBy("hour"))
+    start = F.col("before") + F.expr("INTERVAL 1 HOUR")
+    missing = F.floor((F.unix_seconds("hour") - F.unix_seconds(start)) / 3600)
+    gaps = hours.withColumn("before", before).select(
+        "city", start.alias("gap_start"), F.col("hour").alias("gap_end"), missing.alias("missing_hours")
+    )
+    return gaps.where("missing_hours > 0")
+
+
 def recent_readings(w: DataFrame, as_of: dt.datetime, span: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Readings fetched at or after ``as_of - span`` (no upper bound)."""
     cutoff = _utc_naive(as_of) - span
@@ -385,3 +401,12 @@ SELECT city, CAST(fetched_at AS DATE) AS day, count(*) AS readings,
        max(wind_speed) AS max_wind_speed
 FROM weather GROUP BY 1, 2
 """
+
+READING_GAPS_SQL = """
+WITH seen AS (SELECT DISTINCT city, date_trunc('hour', fetched_at) AS hour FROM weather),
+span AS (SELECT city, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM seen GROUP BY city),
+empty AS (
+  SELECT city, hour, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY city ORDER BY hour) AS run
+  FROM span ANTI JOIN seen USING (city, hour))
+SELECT city, min(hour) AS gap_start, max(hour) + INTERVAL 1 HOUR AS gap_end, count(*) AS missing_hours FROM empty GROUP BY city, run
+"""

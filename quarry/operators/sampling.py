@@ -7,8 +7,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import reliable_checkpoint
+
 # Bits of the 64-bit row hash used per selection level (two levels).
 _LEVEL_BITS = 16
+#: Copies of a repeated row that are given random keys together.
+COPIES = 10_000
+#: Most drawn rows whose hashes are sent to every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def head(df: DataFrame, n: int = 10, order_by=("row_id",)) -> DataFrame:
@@ -17,18 +23,38 @@ def head(df: DataFrame, n: int = 10, order_by=("row_id",)) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+def _content(df: DataFrame, seed: int):
+    """Two 64-bit hashes of a row's values.  Spark's hash passes over nulls, so
+    where they are is hashed too."""
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in df.columns))
+    return [F.xxhash64(F.lit(seed + i), nulls, *df.columns).alias(f"_h{i}") for i in range(2)]
+
+
 def sample_n(df: DataFrame, n: int = 200, seed: int = 42, index_col: str = "sample_index") -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
-    Every row, each copy of a repeated row included, gets an independent
-    seeded uniform key; the ``n`` smallest keys win (a top-k that keeps ``n``
-    candidates per task).  The same seed over the same input files gives the
-    same sample.  ``index_col`` numbers the sample 0..n-1.
+    A row's random key depends on the seed, its content and, where a row is
+    repeated, the number of the copy.  The ``n`` smallest keys win, so the same
+    rows give the same sample however they are stored.  Rows are counted by
+    their hashes and only the drawn ones are looked up.  ``index_col`` numbers
+    the sample 0..n-1.
     """
-    keyed = df.withColumn("_key", F.rand(seed))
-    picked = keyed.orderBy("_key").limit(n)
-    numbered = picked.withColumn(index_col, (F.row_number().over(Window.orderBy("_key")) - 1).cast("bigint"))
-    return numbered.select(index_col, *df.columns)
+    rows = df.select("*", *_content(df, seed))
+    counts = rows.groupBy("_h0", "_h1").agg(F.count("*").alias("_n"))
+    # Copies are numbered a block at a time, so that one row repeated very
+    # often is spread over tasks too.
+    last = F.col("_n") - 1
+    blocks = counts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / COPIES))).alias("_b"))
+    blocks = blocks.repartition("_h0", "_b")
+    copies = F.sequence(F.col("_b") * COPIES, F.least(last, F.col("_b") * COPIES + COPIES - 1))
+    keyed = blocks.select("_h0", "_h1", F.explode(copies).alias("_copy"))
+    keyed = keyed.withColumn("_key", F.xxhash64("_h0", "_h1", "_copy"))
+    drawn = keyed.orderBy("_key", "_h0", "_h1", "_copy").limit(n)
+    place = F.row_number().over(Window.orderBy("_key", "_h0", "_h1", "_copy")) - 1
+    drawn = reliable_checkpoint(drawn.select("_h0", "_h1", place.cast("bigint").alias(index_col)))
+    found = drawn.select("_h0", "_h1").distinct()
+    found = rows.join(F.broadcast(found) if n <= BROADCAST_ROWS else found, ["_h0", "_h1"])
+    return found.dropDuplicates(["_h0", "_h1"]).join(drawn, ["_h0", "_h1"]).select(index_col, *df.columns)
 
 
 def _quotas(counts: dict, test_share: float) -> dict:

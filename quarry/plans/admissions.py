@@ -1,5 +1,5 @@
 """Hospital admissions: read an exported CSV, draw a repeatable random sample
-and write it back out as CSV."""
+and write it back out as CSV; count patients per day."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.sampling import sample_n
+from quarry.operators.stays import daily_census
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import load_table
 
@@ -32,3 +33,8 @@ def sample_export(spark: SparkSession, csv_in: str, csv_out: str, n: int = SAMPL
 def admissions_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable uniform sample of 200 admissions from the Parquet table."""
     return sample_n(load_table(spark, folder, "admissions"), SAMPLE_SIZE, SEED)
+
+
+def daily_inpatient_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients in hospital per day and medical condition."""
+    return daily_census(load_table(spark, folder, "admissions"))

@@ -16,7 +16,8 @@ from pyspark.storagelevel import StorageLevel
 from quarry.operators import classify as C
 from quarry.operators import profile as Pr
 from quarry.operators import sampling as S
-from quarry.sources.tables import load_table, reliable_checkpoint
+from quarry.sources.readings_store import assign_ids
+from quarry.sources.tables import load_table, reliable_checkpoint, small_frame
 
 # Sparse contact columns dropped before analysis.
 SPARSE_COLUMNS = ("contact", "poutcome")
@@ -84,6 +85,37 @@ def response_model(bank: DataFrame, test: float = TEST_SHARE, seed: int = SEED)
     return ResponseModel(C.classification_report(scored), model, features, cleaned.nulls_before, cleaned.nulls_after, split)
 
 
+@dataclass
+class CallGains:
+    gains: DataFrame
+    model: LogisticRegressionModel
+
+
+def call_gains(bank: DataFrame, test: float = TEST_SHARE, seed: int = SEED) -> CallGains:
+    """How many clients subscribed in each tenth of the held-out clients, most
+    promising first, by a response model without the length of the last call,
+    which nobody knows before calling.
+
+    Ranks come from a range-partitioned sort, so no task orders all clients.
+    """
+    fitted = response_model(bank.drop("duration"), test, seed)
+    held_out = fitted.split.where("split = 'test'")
+    scored = C.predict(fitted.model, held_out, fitted.features, keep=("row_id", "label"))
+    ranked, n = assign_ids(scored, -1, [F.desc("probability"), "row_id"])
+    tenths = ranked.groupBy(F.expr(f"id * 10 div {n or 1}").alias("tenth")).agg(F.count("*"), F.sum("label")).collect()
+    subscribers, so_far, rows = sum(row[2] for row in tenths), 0, []
+    for tenth, clients, found in sorted(tenths):
+        so_far += found
+        lift = found / clients / (subscribers / n) if subscribers else None
+        rows.append((tenth + 1, clients, found, found / clients, lift, so_far / subscribers if subscribers else None))
+    schema = "tenth int, clients bigint, subscribers bigint, rate double, lift double, cumulative_share double"
+    return CallGains(small_frame(bank.sparkSession, rows, schema), fitted.model)
+
+
+def campaign_call_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return call_gains(_bank(spark, folder)).gains
+
+
 def campaign_response_model(spark: SparkSession, folder: str) -> DataFrame:
     return response_model(_bank(spark, folder)).report
 
@@ -163,10 +195,8 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_rows_model(bank: DataFrame):
-    scaled = Pr.standardize(bank, list(NUMERIC_COLUMNS)).join(
-        bank.select("row_id", (F.col("y") == "yes").cast("int").alias("label")), "row_id"
-    )
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = bank.select("row_id", (F.col("y") == "yes").cast("int").alias("label"), *NUMERIC_COLUMNS)
+    scaled = Pr.standardize(labelled, list(NUMERIC_COLUMNS), keep_other=True).persist(StorageLevel.MEMORY_AND_DISK)
     return scaled, C.fit_logistic(scaled, list(NUMERIC_COLUMNS))
 
 

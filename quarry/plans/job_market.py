@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import flat_postings, role_skills
 from quarry.operators import postings as P
 from quarry.sources.tables import load_table, small_frame
 
@@ -33,6 +34,26 @@ def _companies(spark, folder):
     return load_table(spark, folder, "company_dim")
 
 
+def skill_share_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each role's postings that ask for each skill."""
+    return role_skills.role_skill_share(_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
+
+
+def skill_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more postings pay that ask for a skill, within each role."""
+    return role_skills.skill_pay_premium(_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
+
+
+def write_flat_postings(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the flat postings table to ``<out>/postings`` and the bridge rows
+    that name no posting or no skill to ``<out>/quarantine``; returns the
+    table."""
+    tables = (_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
+    flat_postings.flat_postings(*tables, _companies(spark, folder)).write.parquet(f"{out}/postings")
+    flat_postings.broken_references(*tables).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/postings")
+
+
 def job_titles_preview(spark: SparkSession, folder: str) -> DataFrame:
     return P.job_titles(_jobs(spark, folder), 10)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.weather_json import READING_FIELDS, classify_responses, parse_readings
@@ -60,6 +60,15 @@ def rejected_responses(raw: DataFrame) -> DataFrame:
     return classified.dropDuplicates(["request_id"]).select("request_id", "status", "reason", "body", "fetched_at")
 
 
+def reject_summary(raw: DataFrame) -> DataFrame:
+    """Responses set aside per UTC fetch day and reason, with their share of all
+    responses of the day; rows sharing a request_id are one response."""
+    classified = classify_responses(raw).select("request_id", F.to_date("fetched_at").alias("day"), "reason")
+    counts = classified.dropDuplicates(["request_id"]).groupBy("day", "reason").agg(F.count("*").alias("rejected"))
+    counts = counts.withColumn("landed", F.sum("rejected").over(Window.partitionBy("day")))
+    return counts.where("reason is not null").withColumn("share", F.col("rejected") / F.col("landed"))
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """One reading per valid request_id (request_id and the sixteen fields)."""
     ok = classify_responses(raw).where(F.col("reason").isNull())
@@ -70,6 +79,11 @@ def weather_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_responses(load_table(spark, folder, "weather_raw"))
 
 
+def weather_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Set-aside responses per day and reason."""
+    return reject_summary(load_table(spark, folder, "weather_raw"))
+
+
 def parse_weather_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every successful landed response flattened, replays kept."""
     return parse_readings(load_table(spark, folder, "weather_raw"))
@@ -148,6 +162,13 @@ SELECT request_id, status, reason, body, fetched_at FROM ({_CLASSIFIED}) WHERE r
 """
 
 
+REJECT_SUMMARY_SQL = f"""
+WITH counts AS (SELECT CAST(fetched_at AS DATE) AS day, reason, count(*) AS n FROM ({_CLASSIFIED}) GROUP BY ALL),
+days AS (SELECT day, CAST(sum(n) AS BIGINT) AS landed FROM counts GROUP BY day)
+SELECT day, reason, n AS rejected, landed, n / landed AS share FROM counts JOIN days USING (day) WHERE reason IS NOT NULL
+"""
+
+
 def _sun_text(path: str) -> str:
     return (
         f"CASE WHEN {_t('$.sys')} IS NULL OR {_t(path)} IS NULL THEN '00:00 UTC' "

@@ -116,3 +116,8 @@ def approx_city_temperature_quantiles(spark: SparkSession, folder: str) -> DataF
 
 def approx_daily_active_cities(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_daily_active_cities(_w(spark, folder))
+
+
+def city_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours without a reading inside each city's covered span."""
+    return R.reading_gaps(_w(spark, folder))

@@ -11,6 +11,7 @@ from quarry.operators import classify as C
 from quarry.operators import profile as Pr
 from quarry.operators import sampling as S
 from quarry.plans import campaign as K
+from quarry.sources.tables import load_table
 
 from .conftest import assert_same_rows, data_dir, duck_rows, rows_of
 
@@ -179,3 +180,19 @@ def test_response_model_report(spark):
     n_test = rep["accuracy"][3]
     assert rep["0"][3] + rep["1"][3] == n_test
     assert rep["accuracy"][2] >= max(rep["0"][3], rep["1"][3]) / n_test - 0.01
+
+
+def test_call_gains_match_a_plain_sort(spark):
+    bank = load_table(spark, data_dir(), "bank_marketing")
+    got = K.call_gains(bank)
+    fitted = K.response_model(bank.drop("duration"))
+    held_out = fitted.split.where("split = 'test'")
+    scored = C.predict(got.model, held_out, fitted.features, keep=("row_id", "label")).collect()
+    order = sorted(scored, key=lambda r: (-r.probability, r.row_id))
+    n, everyone, so_far = len(order), sum(r.label for r in order), 0
+    for tenth, row in enumerate(got.gains.orderBy("tenth").collect(), 1):
+        labels = [r.label for i, r in enumerate(order) if i * 10 // n + 1 == tenth]
+        so_far += sum(labels)
+        assert (row.tenth, row.clients, row.subscribers) == (tenth, len(labels), sum(labels))
+        assert math.isclose(row.lift, sum(labels) / len(labels) / (everyone / n))
+        assert math.isclose(row.cumulative_share, so_far / everyone)

@@ -1,5 +1,7 @@
 """Weather reports against DuckDB reference queries over the same table."""
 
+import datetime as dt
+
 import pytest
 
 from quarry.operators import readings as R
@@ -27,6 +29,7 @@ CASES = [
     (W.recent_readings, R.RECENT_READINGS_SQL, False),
     (W.readings_newest_first, R.READINGS_NEWEST_FIRST_SQL, True),
     (W.daily_city_summary, R.DAILY_CITY_SUMMARY_SQL, False),
+    (W.city_reading_gaps, R.READING_GAPS_SQL, False),
 ]
 
 
@@ -36,3 +39,14 @@ def test_report_matches_reference_sql(spark, scale, run, sql, ordered):
     got = rows_of(run(spark, data_dir(scale)))
     want = duck_rows(sql, scale)
     assert_same_rows(got, want, ordered=ordered, rel=1e-12)
+
+
+def test_gaps_and_hours_with_readings_fill_the_span(spark):
+    minutes = {"a": [0, 59, 60, 300, 301, 540], "a ": [30], "b": [0, 119, 1440]}
+    start = dt.datetime(2024, 1, 1, 22)
+    rows = [(city, start + dt.timedelta(minutes=m)) for city, found in minutes.items() for m in found]
+    got = R.reading_gaps(spark.createDataFrame(rows, "city string, fetched_at timestamp")).collect()
+    hour = dt.timedelta(hours=1)
+    assert sorted((r.city, (r.gap_start - start) / hour, (r.gap_end - start) / hour, r.missing_hours) for r in got) == [
+        ("a", 2, 5, 3), ("a", 6, 9, 3), ("b", 2, 24, 22),
+    ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from quarry.operators import sampling
 from quarry.operators.sampling import sample_n
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import load_table
@@ -31,6 +32,18 @@ def test_sample_n_exact_size_without_replacement(spark):
     assert rows_of(sample_n(df, n, seed=42)) == rows_of(got)
 
 
+def test_sample_n_is_the_same_for_any_layout(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES", 7)
+    # Values trade places with nulls, and one row makes up half of the table.
+    rows = [("x", None), (None, "x"), *[("same", "row")] * 300, *[(str(i), None) for i in range(300)]]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = rows_of(sample_n(df, 100, seed=1).orderBy("sample_index"))
+    assert len(got) == 100 and 30 < sum(row[1] == "same" for row in got) < 70
+    assert rows_of(sample_n(df.repartition(5, "b").orderBy("b"), 100, seed=1).orderBy("sample_index")) == got
+    assert rows_of(sample_n(df, 100, seed=2).orderBy("sample_index")) != got
+    assert Counter(row[1:] for row in rows_of(sample_n(df, 999))) == Counter(rows)
+
+
 def test_sample_n_larger_than_table_returns_every_row(spark):
     df = _admissions(spark)
     got = sample_n(df, df.count() + 10, seed=7).drop("sample_index")

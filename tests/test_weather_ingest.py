@@ -21,6 +21,13 @@ def test_rejects_match_reference(spark, scale):
     assert_same_rows(got, want, ordered=False)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reject_summary_matches_reference(spark, scale):
+    got = rows_of(I.weather_reject_summary(spark, data_dir(scale)))
+    assert_same_rows(got, duck_rows(I.REJECT_SUMMARY_SQL, scale), ordered=False)
+    assert sum(row[2] for row in got) == I.weather_rejects(spark, data_dir(scale)).count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_valid_readings_match_reference(spark, scale):
     got = rows_of(I.valid_readings(load_table(spark, data_dir(scale), "weather_raw")))
