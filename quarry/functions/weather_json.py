@@ -106,10 +106,6 @@ def _is_number(kind: Column) -> Column:
     return kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$")
 
 
-def _is_whole(kind: Column) -> Column:
-    return kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$")
-
-
 def _present(kind: Column) -> Column:
     """Present with a non-null value."""
     return kind.isNotNull() & (kind != F.lit("VOID"))
@@ -137,7 +133,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _with_variant(raw: DataFrame) -> DataFrame:
-    return spread(raw).withColumn("_v", F.expr("try_parse_json(body)"))
+    """Add the parsed body, NULL unless it is one JSON value and nothing else.
+
+    The parser stops after the first value.  Text after it can't go on both as
+    an element of an array and as a member of an object, so the body has none if
+    it parses inside each.
+    """
+    alone = "try_parse_json(concat('[', body, ']')) IS NOT NULL AND try_parse_json(concat('{\"_\":', body, '}')) IS NOT NULL"
+    return spread(raw).withColumn("_v", F.expr(f"CASE WHEN {alone} THEN try_parse_json(body) END"))
 
 
 def _typed_fields(df: DataFrame) -> DataFrame:
@@ -156,7 +159,8 @@ def _typed_fields(df: DataFrame) -> DataFrame:
     for name, path in _DECIMAL_FIELDS:
         cols.append(_fit_5_2(F.expr(f"try_variant_get(_v, '{path}', 'decimal(38,18)')")).alias(f"_x_{name}"))
     for name, path in _INT_FIELDS:
-        cols.append(F.expr(f"try_variant_get(_v, '{path}', 'int')").alias(f"_x_{name}"))
+        number = F.expr(f"try_variant_get(_v, '{path}', 'decimal(38,18)')")
+        cols.append(F.when(number == F.floor(number), number.try_cast("int")).alias(f"_x_{name}"))
     for name, path in _STRING_FIELDS:
         cols.append(F.expr(f"try_variant_get(_v, '{path}', 'string')").alias(f"_x_{name}"))
     for name, path in _SUN_FIELDS:
@@ -172,7 +176,7 @@ def _field_ok(name: str) -> Column:
     if name in {n for n, _ in _DECIMAL_FIELDS}:
         good = _is_number(k) & x.isNotNull()
     elif name in {n for n, _ in _INT_FIELDS}:
-        good = _is_whole(k) & x.isNotNull()
+        good = _is_number(k) & x.isNotNull()
     elif name in {n for n, _ in _SUN_FIELDS}:
         good = _is_number(k) & x.isNotNull() & (F.abs(x) <= F.lit(_MAX_EPOCH_SECONDS))
     else:
@@ -241,7 +245,7 @@ def _reading_columns() -> list[Column]:
         if name in {n for n, _ in _DECIMAL_FIELDS}:
             out.append(F.when(_is_number(k), x).alias(name))
         elif name in {n for n, _ in _INT_FIELDS}:
-            out.append(F.when(_is_whole(k), x).alias(name))
+            out.append(F.when(_is_number(k), x).alias(name))
         else:
             out.append(F.when(k == "STRING", x).alias(name))
     out.append(F.col("fetched_at"))

@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from pathlib import Path
 from uuid import uuid4
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.numeric import pretty_size
 from quarry.sources.catalog import ensure_table, replace_days, replace_rows
 from quarry.sources.export import export_csv, read_export
-from quarry.sources.readings_store import assign_ids
+from quarry.sources.readings_store import assign_ids, table_stats
 from quarry.sources.tables import empty_frame, small_frame
 
 ODD_SCHEMA = "name string, amount decimal(7,2), at timestamp, n bigint, ok boolean"
@@ -88,3 +91,13 @@ def test_an_export_replaces_the_earlier_one(spark, scratch):
     assert export_csv(odd.limit(2), name, scratch) == 2
     assert export_csv(odd, name, scratch) == len(ODD_ROWS)
     assert sorted(map(str, read_export(spark, name).collect())) == sorted(map(str, odd.collect()))
+
+
+def test_readable_size_of_the_stored_files(spark, scratch):
+    spark.range(40_000).select(F.rand(1).alias("x")).repartition(3).write.parquet(f"{scratch}/t")
+    size = sum(f.stat().st_size for f in Path(f"{scratch}/t").glob("*.parquet"))
+    assert 100_000 < size < 10 * 2**20
+    assert tuple(table_stats(spark.read.parquet(f"{scratch}/t")).first()) == (40_000, f"{(size + 512) // 1024} kB")
+    sizes = [0, 10_239, 10_240, 10_752, 10 * 2**20 - 1, 10 * 2**20, 2**44]
+    shown = spark.createDataFrame([(n,) for n in sizes], "n long").select(pretty_size(F.col("n"))).collect()
+    assert [r[0] for r in shown] == ["0 bytes", "10239 bytes", "10 kB", "11 kB", "10240 kB", "10 MB", "16 TB"]

@@ -74,6 +74,15 @@ def test_reasons_on_edge_rows(spark):
         (None, '{"name": "x", "main": {"temp": "20.5"}}', "bad_value"),
         (None, '{"name": "x", "main": {"humidity": 70.5}}', "bad_value"),
         (None, '{"name": "x", "sys": {"country": 3}}', "bad_value"),
+        (None, '{"name": "x"} trailing', "bad_json"),
+        (None, '{"name": "x"}, "b": 1', "bad_json"),
+        (None, '{"name": "x"}}', "bad_json"),
+        (None, '{"name": "x"}] {', "bad_json"),
+        (None, '{"name": "x"}, {}', "bad_json"),
+        (None, ' {"name": "x"}\n ', None),
+        (None, '{"name": "x", "main": {"humidity": 7e1}}', None),
+        (None, '{"name": "x", "main": {"humidity": 70.0}}', None),
+        (None, '{"name": "x", "main": {"humidity": 7e10}}', "bad_value"),
         (None, "{" + good + "}", None),
         (None, '{"name": "x", "extra": {"a": [1]}}', None),
     ]
@@ -94,3 +103,5 @@ def test_parse_defaults(spark):
     assert got[1] == ("Quito", None, "00:00 UTC", "00:00 UTC", None)
     assert got[2] == ("Cusco", None, None, None, "rain")
     assert got[3] == ("Puno", None, "03:00 UTC", None, None)
+    whole = parse_readings(_raw(spark, [(None, '{"main": {"humidity": 7e1, "pressure": 7.5}}')])).first()
+    assert (whole.humidity, whole.pressure) == (70, None)
