@@ -31,8 +31,8 @@ from quarry.sources.tables import load_table
 SPACE = "▁"
 #: Where no piece spans: before a run of spaces, and around line breaks and tabs.
 WORD = re.compile(r"[\n\t\r]| *[^ \n\t\r]+| +")
-#: Words whose segmentations a worker remembers, and characters of the longest
-#: one; longer words are searched anew each time.
+#: Words whose segmentations a worker remembers (130 MB), and characters of the
+#: longest one; longer words are searched anew each time.
 KNOWN_WORDS, KNOWN_LETTERS = 600_000, 2_000
 CHANGE = "struct<at:int,removed:int,pieces:array<int>>"
 SCHEMA = f"doc_id long, pieces array<int>, score double, others array<struct<score:double,changes:array<{CHANGE}>>>, exact boolean"
@@ -45,11 +45,11 @@ class Segmenter:
     Zipf's law a piece's score is minus the logarithm of its place.  Characters
     without a piece, and the space mark itself, are spelt in bytes."""
 
-    def __init__(self, path: str, n: int = 3):
+    def __init__(self, path: str, n: int = 3, known_words: int = KNOWN_WORDS):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self.n, self.known = n, {}
+        self.n, self.known_words, self.known, self.older = n, known_words, {}, {}
         self.bytes, self.pieces, self.text = {}, {}, [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -64,7 +64,7 @@ class Segmenter:
         self.byte_score = -math.log(len(self.text) + 1)
         #: Pieces, and as empty entries all that pieces start with.
         self.table = {piece[:k]: () for piece in self.pieces for k in range(1, len(piece))} | self.pieces
-        self.ranked = lru_cache(maxsize=KNOWN_WORDS // 4)(self.search)
+        self.ranked = lru_cache(maxsize=known_words // 4)(self.search)
 
     def _spelt(self, letter: str) -> tuple[tuple[int, ...], float]:
         ids = tuple(self.bytes[b] for b in letter.encode("utf-8", "replace"))
@@ -144,13 +144,14 @@ class Segmenter:
         words = WORD.findall(text)
         if not words:
             return np.zeros(0, np.int32), 0.0, []
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > self.known_words // 2:
+            # Words met again move on from the older half; the others go.
+            self.known, self.older = {}, self.known
         held = list(map(self.known.get, words))
         if None in held:
             for i, word in enumerate(words):
                 if held[i] is None:
-                    held[i] = self.known.get(word) or self._learn(word)
+                    held[i] = self.known.get(word) or self.older.get(word) or self._learn(word)
                     if len(word) <= KNOWN_LETTERS:
                         self.known[word] = held[i]
         parts, scores, losses = zip(*held)
@@ -177,17 +178,20 @@ class Segmenter:
 
 
 @lru_cache(maxsize=1)
-def _segmenter(path: str, n: int) -> Segmenter:
-    return Segmenter(path, n)
+def _segmenter(path: str, n: int, known_words: int) -> Segmenter:
+    return Segmenter(path, n, known_words)
 
 
-def encode_documents(docs: DataFrame, path: str, n: int = 3) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, n: int = 3, known_words: int = KNOWN_WORDS) -> DataFrame:
     """``(doc_id, pieces, score, others, exact)`` for every row.
 
     ``pieces`` are the ids of the best segmentation under the model file at
     ``path``, ``others`` the next ``n - 1`` as changes to it, and ``exact``
     tells whether decoding ``pieces`` gives the text back.  A null or empty text
     has no pieces.
+
+    Workers keep their ``known_words`` after the job.  Fewer take more time but
+    leave memory to the jobs that follow.
     """
     kinds = [field.dataType for field in docs.sparkSession.createDataFrame([], SCHEMA).schema]
     from pyspark.sql.pandas.types import to_arrow_type
@@ -195,7 +199,7 @@ def encode_documents(docs: DataFrame, path: str, n: int = 3) -> DataFrame:
     change = [to_arrow_type(kind) for kind in kinds]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _segmenter(path, n)
+        segmenter = _segmenter(path, n, known_words)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 some = batch.slice(low, 500)

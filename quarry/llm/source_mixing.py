@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_name, stored
 from quarry.sources.tables import load_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -154,11 +154,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each repeated or left out as ``mix_copies`` says.
     Rows that share a ``doc_id`` get the largest of its copies; a null id
     stays once."""
-    copies = mix_copies(docs).groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    times = F.coalesce("mix_copies", F.lit(1)).cast("int")
+    name = free_name(docs, "mix_copies")
+    copies = mix_copies(docs).groupBy("doc_id").agg(F.max("copies").alias(name))
+    times = F.coalesce(name, F.lit(1)).cast("int")
     return (
         docs.join(copies, "doc_id", "left").where(times > 0)
-        .withColumn("mix_copies", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+        .withColumn(name, F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
     )
 
 

@@ -17,6 +17,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def rows_with_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose ``column`` is (``left_semi``) or isn't
     (``left_anti``) in ``ids``, a stored table of distinct ids.  Few ids go to
