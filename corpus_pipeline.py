@@ -18,6 +18,9 @@ from quarry.llm.storage import new_folder, rows_with_ids, stored
 from quarry.llm.toxicity import toxicity_model, with_toxicity
 from quarry.sources.tables import load_table
 
+#: Words that an encoding worker remembers; the other stages share its memory.
+KNOWN_WORDS = 120_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
@@ -44,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document, with the next best segmentations."""
-    return encode_documents(docs, model_file()).withColumn("n_pieces", F.size("pieces"))
+    return encode_documents(docs, model_file(), known_words=KNOWN_WORDS).withColumn("n_pieces", F.size("pieces"))
 
 
 STAGES = [
