@@ -3,10 +3,14 @@ how much more these pay.  Roles and skills are exact names."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sqltext import duck_exact_mean
+from quarry.sources.tables import reliable_checkpoint
 
 
 def _asked(postings: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
@@ -36,6 +40,22 @@ def role_skill_share(jobs: DataFrame, bridge: DataFrame, skills: DataFrame) -> D
     )
 
 
+def skill_bundles(jobs: DataFrame, bridge: DataFrame, skills: DataFrame, least: int = 20, share: float = 0.01) -> DataFrame:
+    """Sets of two or more skills that at least ``least`` postings and at least
+    ``share`` of all postings ask for together, found by MLlib's parallel
+    FP-growth over each posting's distinct skills."""
+    asked = _asked(jobs.select("job_id"), bridge, skills).groupBy("job_id").agg(F.collect_set("skills").alias("items"))
+    asked = reliable_checkpoint(asked)
+    n, with_skills = jobs.count(), asked.count()
+    needed = max(least, math.ceil(round(share * n, 6)))
+    # Half a posting less, so that rounding can't raise the count needed.
+    support = min(1.0, (needed - 0.5) / max(with_skills, 1))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(asked).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
+    return sets.select(
+        F.array_sort("items").alias("skills"), F.size("items").alias("size"), F.col("freq").alias("postings"), (F.col("freq") / n).alias("share")
+    )
+
+
 def _mean(total: Column, n: Column) -> Column:
     return F.round(F.try_divide(total.cast("decimal(26,6)"), n.cast("decimal(12,0)")), 2)
 

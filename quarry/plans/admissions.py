@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.sampling import sample_n
-from quarry.operators.stays import daily_census
+from quarry.operators.stays import daily_census, readmission_rates
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import load_table
 
@@ -38,3 +38,8 @@ def admissions_sample(spark: SparkSession, folder: str) -> DataFrame:
 def daily_inpatient_census(spark: SparkSession, folder: str) -> DataFrame:
     """Patients in hospital per day and medical condition."""
     return daily_census(load_table(spark, folder, "admissions"))
+
+
+def patient_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of discharges followed by a readmission, per condition."""
+    return readmission_rates(load_table(spark, folder, "admissions"))

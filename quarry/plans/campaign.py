@@ -16,6 +16,7 @@ from pyspark.storagelevel import StorageLevel
 from quarry.operators import classify as C
 from quarry.operators import profile as Pr
 from quarry.operators import sampling as S
+from quarry.operators.segments import responsive_segments
 from quarry.sources.readings_store import assign_ids
 from quarry.sources.tables import load_table, reliable_checkpoint, small_frame
 
@@ -27,6 +28,8 @@ IMPUTED_COLUMNS = ("job", "education")
 ENCODED_COLUMNS = ("job", "marital", "education", "credit_default", "housing", "loan", "month", "day_of_week")
 # Numeric client attributes.
 NUMERIC_COLUMNS = ("age", "balance", "day_of_week", "duration", "campaign", "pdays", "previous")
+# Attributes whose combinations make client segments.
+SEGMENT_COLUMNS = ("job", "education", "marital", "housing", "loan")
 TEST_SHARE = 0.3
 SEED = 42
 
@@ -116,6 +119,12 @@ def campaign_call_gains(spark: SparkSession, folder: str) -> DataFrame:
     return call_gains(_bank(spark, folder)).gains
 
 
+def campaign_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of clients that reliably subscribe more often than all do."""
+    cleaned = Pr.impute_mode(_bank(spark, folder), IMPUTED_COLUMNS)
+    return responsive_segments(cleaned, list(SEGMENT_COLUMNS))
+
+
 def campaign_response_model(spark: SparkSession, folder: str) -> DataFrame:
     return response_model(_bank(spark, folder)).report
 
@@ -295,3 +304,14 @@ STANDARDIZE_FEATURES_SQL = "SELECT row_id, " + ", ".join(
 ) + " FROM bank_marketing"
 
 HEAD_PREVIEW_SQL = "SELECT * FROM bank_marketing ORDER BY row_id LIMIT 10"
+
+_OVERALL = "(SELECT count(*) FILTER (WHERE y = 'yes') / count(*) FROM bank_marketing)"
+_OPEN = ", ".join(SEGMENT_COLUMNS)
+CAMPAIGN_SEGMENTS_SQL = f"""
+WITH s AS (
+  SELECT {_OPEN}, count(*) AS clients, count(*) FILTER (WHERE y = 'yes') AS subscribers, subscribers / clients AS rate,
+         rate / {_OVERALL} AS lift,
+         (rate + 3.8416 / (2 * clients) - 1.96 * sqrt(rate * (1 - rate) / clients + 3.8416 / (4.0 * clients * clients))) / (1 + 3.8416 / clients) AS rate_low
+  FROM ({IMPUTE_MODE_SQL}) GROUP BY CUBE ({_OPEN}) HAVING GROUPING({_OPEN}) < 31)
+SELECT * FROM s WHERE rate_low > {_OVERALL}
+"""

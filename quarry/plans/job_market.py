@@ -44,6 +44,11 @@ def skill_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
     return role_skills.skill_pay_premium(_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
 
 
+def skill_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of skills that many postings ask for together."""
+    return role_skills.skill_bundles(_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
+
+
 def write_flat_postings(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the flat postings table to ``<out>/postings`` and the bridge rows
     that name no posting or no skill to ``<out>/quarantine``; returns the

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import readings as R
+from quarry.operators.legacy_check import nearest_readings
 from quarry.sources.tables import load_table
 
 # The city the trend reports follow by default.
@@ -121,3 +122,8 @@ def approx_daily_active_cities(spark: SparkSession, folder: str) -> DataFrame:
 def city_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Hours without a reading inside each city's covered span."""
     return R.reading_gaps(_w(spark, folder))
+
+
+def weather_legacy_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy readings beside the nearest ones of the readings table."""
+    return nearest_readings(load_table(spark, folder, "weather_legacy"), _w(spark, folder))

@@ -200,17 +200,22 @@ def adopt_readings(spark: SparkSession, table: str, folder: str, rows: DataFrame
 _LEGACY_DECIMALS = ("temperature", "feels_like", "temp_min", "temp_max", "wind_speed")
 
 
+def legacy_time(name: str) -> Column:
+    """A legacy text time as UTC, with optional fractional seconds and an
+    optional ``T`` separator; NULL if it doesn't parse."""
+    text = F.regexp_replace(F.col(name), r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
+    return F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] XXX"))
+
+
 def convert_legacy(legacy: DataFrame) -> DataFrame:
     """Legacy rows converted to reading types, with ``_ok`` telling whether
     the row converts (there is a city, decimals fit DECIMAL(5,2), the time
     parses).
 
     Doubles round half away from zero to 2 places from their shortest
-    decimal form; the text time is read as UTC with optional fractional
-    seconds and an optional ``T`` separator.
+    decimal form.
     """
-    text = F.regexp_replace(F.col("fetched_at"), r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    ts = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] XXX"))
+    ts = legacy_time("fetched_at")
     cols, ok = [], ts.isNotNull() & F.col("city").isNotNull()
     for f in READINGS_SCHEMA.fields[1:]:
         value = F.col(f.name)

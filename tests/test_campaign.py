@@ -10,6 +10,7 @@ import pytest
 from quarry.operators import classify as C
 from quarry.operators import profile as Pr
 from quarry.operators import sampling as S
+from quarry.operators.segments import responsive_segments
 from quarry.plans import campaign as K
 from quarry.sources.tables import load_table
 
@@ -31,6 +32,7 @@ CASES = [
     (K.label_encode, K.LABEL_ENCODE_SQL, False),
     (K.standardize_features, K.STANDARDIZE_FEATURES_SQL, False),
     (K.head_preview, K.HEAD_PREVIEW_SQL, True),
+    (K.campaign_segments, K.CAMPAIGN_SEGMENTS_SQL, False),
 ]
 
 
@@ -196,3 +198,19 @@ def test_call_gains_match_a_plain_sort(spark):
         assert (row.tenth, row.clients, row.subscribers) == (tenth, len(labels), sum(labels))
         assert math.isclose(row.lift, sum(labels) / len(labels) / (everyone / n))
         assert math.isclose(row.cumulative_share, so_far / everyone)
+
+
+def test_segments_match_trying_every_combination(spark):
+    rows = [(a, b, "yes" if (i * 7 + (a == "x") * 5 + (b == "q") * 4) % 10 > 6 else "no") for i in range(90) for a in "xy" for b in "pq"]
+    got = responsive_segments(spark.createDataFrame(rows, "a string, b string, y string"), ["a", "b"]).collect()
+    overall, want = sum(r[2] == "yes" for r in rows) / len(rows), {}
+    for a in ("x", "y", None):
+        for b in ("p", "q", None):
+            mine = [r[2] == "yes" for r in rows if a in (None, r[0]) and b in (None, r[1])]
+            n, p = len(mine), sum(mine) / len(mine)
+            low = (p + 1.96**2 / (2 * n) - 1.96 * math.sqrt(p * (1 - p) / n + 1.96**2 / (4 * n * n))) / (1 + 1.96**2 / n)
+            if (a or b) and low > overall:
+                want[a, b] = (n, sum(mine))
+    assert {(r.a, r.b): (r.clients, r.subscribers) for r in got} == want
+    none = spark.createDataFrame([("x", "p", "no")], "a string, b string, y string")
+    assert responsive_segments(none, ["a", "b"]).collect() == []

@@ -1,5 +1,8 @@
 """Job-market reports against DuckDB reference queries over the same tables."""
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +110,20 @@ def test_share_and_premium_within_a_role(spark):
     assert pay == [("da", "r", 1, 100.0, 2, 40.5, 146.9), ("da", "sql", 2, 65.5, 1, 50.0, 31.0), ("db", "r", 1, 0.0, 1, 10.0, -100.0)]
     alone = role_skills.skill_pay_premium(jobs.where("job_id = 1"), bridge, skills).where("skills = 'r'").first()
     assert tuple(alone)[2:] == (1, 100.0, 0, None, None)
+
+
+def test_bundles_match_counting_every_set(spark):
+    rng = random.Random(5)
+    asked = {job: set(rng.sample("abcdef", rng.randint(0, 4))) | ({"a", "b"} if job % 3 else set()) for job in range(200)}
+    ids = {name: i for i, name in enumerate("abcdef")}
+    bridge = [(job, ids[name]) for job, names in asked.items() for name in names] + [(0, 77), (999, 1), (1, 0), (1, 0)]
+    asked[1].add("a")
+    got = role_skills.skill_bundles(
+        spark.createDataFrame([(job,) for job in asked], "job_id long"),
+        spark.createDataFrame(bridge, "job_id long, skill_id long"),
+        spark.createDataFrame([(i, name) for name, i in ids.items()], "skill_id long, skills string"),
+        least=20, share=0.12,
+    )
+    sets = [set(some) for size in range(2, 7) for some in itertools.combinations("abcdef", size)]
+    want = {tuple(sorted(s)): n for s in sets if (n := sum(s <= names for names in asked.values())) >= 24}
+    assert {tuple(r.skills): r.postings for r in got.collect()} == want and want
