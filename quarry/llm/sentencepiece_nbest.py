@@ -49,7 +49,7 @@ class Segmenter:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self.n, self.known_words, self.known, self.older = n, known_words, {}, {}
+        self.n, self.known_words, self.known = n, known_words, {}
         self.bytes, self.pieces, self.text = {}, {}, [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -144,14 +144,13 @@ class Segmenter:
         words = WORD.findall(text)
         if not words:
             return np.zeros(0, np.int32), 0.0, []
-        if len(self.known) > self.known_words // 2:
-            # Words met again move on from the older half; the others go.
-            self.known, self.older = {}, self.known
+        if len(self.known) > self.known_words:
+            self.known.clear()
         held = list(map(self.known.get, words))
         if None in held:
             for i, word in enumerate(words):
                 if held[i] is None:
-                    held[i] = self.known.get(word) or self.older.get(word) or self._learn(word)
+                    held[i] = self.known.get(word) or self._learn(word)
                     if len(word) <= KNOWN_LETTERS:
                         self.known[word] = held[i]
         parts, scores, losses = zip(*held)
