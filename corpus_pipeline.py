@@ -19,7 +19,7 @@ from quarry.llm.toxicity import toxicity_model, with_toxicity
 from quarry.sources.tables import load_table
 
 #: Words that an encoding worker remembers; the other stages share its memory.
-KNOWN_WORDS = 120_000
+KNOWN_WORDS = 200_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
