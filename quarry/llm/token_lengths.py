@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.llm.storage import stored
 from quarry.sources.tables import load_table
 
 #: How the vocabulary splits text before merging bytes.
@@ -72,7 +73,8 @@ def context_limits(counts: DataFrame) -> DataFrame:
     Sums run within strips of lengths, and over the strips' totals, so no task
     sees more than a strip.
     """
-    counted = counts.groupBy("n_tokens").agg(F.count("*").alias("documents")).withColumn("strip", F.expr(f"n_tokens div {STRIP}"))
+    counted = counts.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counted = stored(counted.withColumn("strip", F.expr(f"n_tokens div {STRIP}")))
     tokens = F.col("documents") * F.col("n_tokens")
     above = Window.orderBy(F.desc("strip")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
