@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import flat_postings, role_skills
+from quarry.operators import flat_postings, role_skills, salaries
 from quarry.operators import postings as P
 from quarry.sources.tables import load_table, small_frame
 
@@ -49,6 +49,11 @@ def skill_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return role_skills.skill_bundles(_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
 
 
+def salary_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimated yearly salary for every posting, beside the stated one."""
+    return salaries.salary_estimates(_jobs(spark, folder), _bridge(spark, folder), _skills(spark, folder))
+
+
 def write_flat_postings(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the flat postings table to ``<out>/postings`` and the bridge rows
     that name no posting or no skill to ``<out>/quarantine``; returns the

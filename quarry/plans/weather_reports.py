@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import forecast
 from quarry.operators import readings as R
 from quarry.operators.legacy_check import nearest_readings
 from quarry.sources.tables import load_table
@@ -127,3 +128,11 @@ def city_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def weather_legacy_check(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy readings beside the nearest ones of the readings table."""
     return nearest_readings(load_table(spark, folder, "weather_legacy"), _w(spark, folder))
+
+
+def temperature_forecast(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Forecast and measured temperature for each hour of ``day`` (UTC), by
+    default the day of the newest reading."""
+    w = _w(spark, folder)
+    day = day or w.agg(F.max(F.to_date("fetched_at"))).first()[0] or dt.date(1970, 1, 1)
+    return forecast.temperature_forecast(w, day)
