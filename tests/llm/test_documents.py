@@ -93,6 +93,28 @@ def test_repeated_passages_and_their_removal(docs, empty):
     assert repeated_passages.repeated_passages(empty).collect() == []
 
 
+def test_repeated_variants_of_a_common_passage_are_all_found(spark):
+    rng = random.Random(8)
+
+    def some(n):
+        return ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+
+    common = some(60)
+    made = [(i, " ".join([*some(20), *common, *some(20)])) for i in range(300)]
+    copies = {}
+    for _ in range(60):
+        variant = list(common)
+        for place in rng.sample(range(10, 50), 2):
+            variant[place] = some(1)[0]
+        for copy in range(3):
+            copies[len(made)] = copy
+            made.append((len(made), " ".join([*some(20), *variant, *some(20)])))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    caught = {r.doc_id for r in found if min(r.first_word + r.n_words, 80) - max(r.first_word, 20) >= 50}
+    assert {i for i, copy in copies.items() if copy} <= caught
+    assert set(range(1, 300)) <= caught and all(r.source_id < r.doc_id for r in found)
+
+
 def test_mix_meets_targets(spark, empty):
     rng = random.Random(1)
     made = [(i, "w " * rng.randint(0, 80), rng.choice(["a", "b", "c", "", None])) for i in range(3000)]
