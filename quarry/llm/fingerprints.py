@@ -134,7 +134,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     ranges = max(1, rows // RANGE_ROWS)
     width = max(1, ((high or 0) - (low or 0) + ranges) // ranges)
-    docs = docs.withColumn("range", F.coalesce(F.expr(f"(doc_id - {low or 0}L) div {width}L"), F.lit(-1)))
+    docs = docs.withColumn("range", F.coalesce(F.expr(f"(CAST(doc_id AS DECIMAL(20,0)) - ({low or 0}BD)) div {width}BD"), F.lit(-1)))
     by_range = Window.orderBy("range")
     heads = docs.groupBy("range").agg(F.max("place").alias("place"))
     heads = stored(heads.select("place", F.coalesce(F.lead("range").over(by_range), F.min("range").over(Window.partitionBy())).alias("before")))

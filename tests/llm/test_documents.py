@@ -211,6 +211,15 @@ def test_winnowing_keeps_a_hash_of_every_shared_passage():
     assert set(a) & set(b)
 
 
+def test_fingerprints_take_ids_of_any_spread(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 2)
+    ids = [-(1 << 63) + 1, -5, 0, 7, (1 << 63) - 1]
+    texts = ["".join(random.Random(i).choices("abc ", k=90)) for i in ids]
+    got = fingerprints.edited_fingerprints(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"))
+    want = {i: hashlib.sha256((text[:60] + texts[n - 1][:30]).encode()).hexdigest() for n, (i, text) in enumerate(zip(ids, texts))}
+    assert {r.doc_id: r.edited_sha256 for r in got.collect()} == want
+
+
 def test_backoff_scores(docs, empty, rows):
     got = {r.doc_id: r.log_score for r in language_model.backoff_scores(docs.where("doc_id is not null")).collect()}
     words = [_words(text) for _, text, *_ in rows]
