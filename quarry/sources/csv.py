@@ -7,8 +7,9 @@ and NULL as an empty field.  Timestamps are written with microseconds and a
 UTC offset.
 
 ``multiLine`` reading (needed for quoted line breaks) reads each file as one
-split, so large inputs should arrive as many files; pass
-``multi_line=False`` when no field holds a line break.
+split.  Files too large for that are first searched for such line breaks, and
+read in parallel splits if they have none; with line breaks, large inputs
+should arrive as many files.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
+#: Largest file that is read as one split without a look at its lines.
+WHOLE_FILE_BYTES = 128 << 20
+#: Most rows of a written file, so that it can be read as one split.
+FILE_ROWS = 500_000
 
 
 def restore_empty(df: DataFrame) -> DataFrame:
@@ -52,6 +57,21 @@ def restore_empty(df: DataFrame) -> DataFrame:
     ])
 
 
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether files must be read as one split each: they are small, or some
+    record isn't a line of its own.
+
+    A line with an odd number of quotes opens or closes a field that goes on in
+    another line.  Lines of nothing but white space count too, as reading by
+    lines passes over them."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    if (largest or 0) <= WHOLE_FILE_BYTES:
+        return True
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    blank = F.col("value").rlike(r"^[\x00-\x20]+$")
+    return not spark.read.text(path).where((quotes % 2 == 1) | blank).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -67,6 +87,7 @@ def read_csv(
     STRING.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    multi_line = multi_line and _needs_whole_files(spark, path)
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
@@ -80,13 +101,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     number of rows written, counted by the write job itself.
 
     ``single_file`` writes one part file (one task writes everything, so
-    keep it for small outputs).
+    keep it for small outputs); otherwise a file has ``FILE_ROWS`` rows at most.
     """
     counter = Observation("rows_written")
     out = df.observe(counter, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.options(**_COMMON).option("quoteAll", "false").option("escapeQuotes", "true").mode(mode).csv(path)
+    options = {**_COMMON, "maxRecordsPerFile": 0 if single_file else FILE_ROWS}
+    out.write.options(**options).option("quoteAll", "false").option("escapeQuotes", "true").mode(mode).csv(path)
     return int(counter.get.get("rows", 0))
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 from quarry.operators import sampling
 from quarry.operators.sampling import sample_n
+from quarry.sources import csv
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import load_table
 
@@ -67,3 +68,31 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert n == len(rows)
     back = read_csv(spark, f"{scratch}/out", schema=schema)
     assert sorted(rows_of(back), key=lambda r: r[0]) == rows
+
+
+def test_a_large_csv_file_is_read_in_splits(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 10_000)
+    schema = "k int, text string"
+    rows = [(i, [f'say "{i}", then leave', "", None, "  padded "][i % 4]) for i in range(5_000)]
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, more, splits in (("lines", [], True), ("breaks", [(5_000, "two\nlines")], False)):
+            made = spark.createDataFrame(rows + more, schema)
+            write_csv(made, f"{scratch}/{name}", single_file=True)
+            back = read_csv(spark, f"{scratch}/{name}")
+            assert back.dtypes == [("k", "int"), ("text", "string")]
+            assert sorted(rows_of(back), key=lambda r: r[0]) == rows + more
+            assert (back.rdd.getNumPartitions() > 1) == splits
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+
+
+def test_written_files_are_small_enough_to_be_one_split(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 300)
+    rows = [(i, f"two\nlines {i}") for i in range(1_000)]
+    made = spark.createDataFrame(rows, "k int, text string").coalesce(1)
+    for name, single_file, files in (("parts", False, 4), ("one", True, 1)):
+        assert write_csv(made, f"{scratch}/{name}", single_file=single_file) == 1_000
+        back = read_csv(spark, f"{scratch}/{name}")
+        assert len(back.inputFiles()) == files and sorted(rows_of(back)) == rows
