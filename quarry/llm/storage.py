@@ -41,3 +41,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     if not base:
         raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     return f"{base.rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder, and read from there.
+    Large tables take much less room than when ``stored``."""
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

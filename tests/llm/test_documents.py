@@ -115,6 +115,29 @@ def test_repeated_variants_of_a_common_passage_are_all_found(spark):
     assert set(range(1, 300)) <= caught and all(r.source_id < r.doc_id for r in found)
 
 
+def test_near_copies_of_a_variant_are_found_however_common_the_passage(spark):
+    rng = random.Random(9)
+
+    def some(n):
+        return ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+
+    def changed(words, *places):
+        return [some(1)[0] if i in places else word for i, word in enumerate(words)]
+
+    common = some(60)
+    made = [common] * 200
+    near = {}
+    for _ in range(40):
+        variant = changed(common, 12, 48)  # too far from the common one
+        near[len(made) + 1] = len(made)
+        made += [variant, changed(variant, 30)]  # no 50 words in a row are alike
+    made = [(i, " ".join([*some(20), *words, *some(20)])) for i, words in enumerate(made)]
+    rng.shuffle(made)
+    found = repeated_passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.source_id) for r in found if min(r.first_word + r.n_words, 80) - max(r.first_word, 20) >= 50}
+    assert len(set(near.items()) & pairs) >= 38  # two of four functions agree for 97 in 100
+
+
 def test_mix_meets_targets(spark, empty):
     rng = random.Random(1)
     made = [(i, "w " * rng.randint(0, 80), rng.choice(["a", "b", "c", "", None])) for i in range(3000)]
