@@ -35,3 +35,19 @@ def test_stages_keep_columns_with_clashing_names(spark, scratch):
     assert 0 < docs.select("doc_id").distinct().count() < len(texts)
     final = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert final.where("n_pieces > 0").count() > 0
+
+
+def test_near_copies_of_a_variant_are_cut(spark, scratch):
+    rng = random.Random(4)
+
+    def some(n):
+        return ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+
+    common = some(60)
+    variant = [*common[:12], *some(1), *common[13:48], *some(1), *common[49:]]
+    near = [*variant[:30], *some(1), *variant[31:]]
+    passages = [common] * 40 + [variant] + [common] * 40 + [near]
+    made = [(i, " ".join([*some(20), *words])) for i, words in enumerate(passages)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    left = {r.doc_id: len(r.text.split()) for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert left[40] == 80 and left[81] <= 30
