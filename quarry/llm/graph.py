@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import BROADCAST_IDS, stored
+
+#: Edges that one task and one file should hold.
+PART_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until the edges form stars: every node hands its
     larger neighbours, then its smaller ones, to the smallest node it knows.
     No step gathers a node's neighbours: minima are combined before a shuffle
-    and joined back, so a node with very many edges is no bottleneck.
+    and joined back, so a node with very many edges is no bottleneck.  Minima of
+    few nodes go to every executor, so the edges needn't be dealt anew for them,
+    and few edges are kept in few files.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
@@ -26,9 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select("b", "b").distinct()
             )
         state = total
+        few, parts = 2 * total[0] <= BROADCAST_IDS, 1 + total[0] // PART_EDGES
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(F.broadcast(least) if few else least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().coalesce(parts)
         least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(small.union(least).distinct())
+        small = large.join(F.broadcast(least) if few else least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = stored(small.union(least).distinct().coalesce(parts))
