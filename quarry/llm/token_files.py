@@ -17,18 +17,24 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.llm.storage import new_folder
+from quarry.llm.text import blocks, utf8
 from quarry.sources.tables import load_table
 
 RANK_BITS = 512
 #: Ids in a shard, unless its last document is longer.
 SHARD_TOKENS = 1 << 20
 #: Words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_500_000
+#: Bytes of text whose words are looked up together.
+TEXT_BYTES = 1 << 22
+#: A rare character that is put between words encoded together, and how many are.
+MARK, JOINED_WORDS = "\x01", 100
 SCHEMA = "part int, shard int, doc_ids array<long>, sizes array<int>, n_tokens long, zeros array<int>, planes array<binary>, ranks array<binary>"
 
 
@@ -45,15 +51,17 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         matrix = cls(len(ids), [], [], [])
-        ids = ids.astype(np.uint32)
-        for level in reversed(range(int(ids.max(initial=1)).bit_length())):
-            ones = (ids >> np.uint32(level) & np.uint32(1)).astype(bool)
+        highest = int(ids.max(initial=1))
+        ids = ids.astype(np.min_scalar_type(highest))
+        for level in reversed(range(highest.bit_length())):
+            ones = (ids & ids.dtype.type(1 << level)) != 0
             plane = np.packbits(ones)
             each = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), RANK_BITS // 8), dtype=np.uint32) if len(plane) else []
             matrix.planes.append(plane)
             matrix.ranks.append(np.concatenate(([0], np.cumsum(each))).astype(np.uint32))
-            matrix.zeros.append(int(len(ids) - ones.sum()))
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            low, high = np.flatnonzero(~ones), np.flatnonzero(ones)  # faster than masks
+            matrix.zeros.append(len(low))
+            ids = np.concatenate((ids[low], ids[high]))
         return matrix
 
     def ids(self) -> np.ndarray:
@@ -62,8 +70,8 @@ class WaveletMatrix:
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.size).astype(bool)
             before = np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << level)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | np.uint32(1 << level)
             ids = before
         return ids
 
@@ -106,28 +114,51 @@ class WaveletMatrix:
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str):
+    """The tokenizer, the words it has encoded, and the id of ``MARK``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    return tokenizer, {}, mark[0] if len(mark) == 1 else None
 
 
-def encode_texts(texts: list[str], path: str) -> list[bytes]:
+def _encode_words(tokenizer, words: list[str], mark: int | None) -> list[bytes]:
+    """Ids of each word.  Words are encoded as one text with marks between them,
+    which is faster; if the text has other marks too, each is encoded alone."""
+    if mark is not None:
+        ids = np.array(tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == mark)
+        if len(ends) == len(words) - 1:
+            data, ends = ids.tobytes(), [*(4 * ends).tolist(), 4 * len(ids)]
+            return [data[a:b] for a, b in zip([0, *(x + 4 for x in ends[:-1])], ends)]
+    return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+def encode_texts(texts: pa.Array, path: str) -> list[bytes]:
     """Ids of each text as little-endian 32-bit numbers, without special tokens.
 
     For tokenizers that drop white space and never join words across it: each
     distinct word is encoded once."""
-    tokenizer, known = _tokenizer(path)
-    split = [text.encode("utf-8", "replace").split() for text in texts]
-    new = list({word for words in split for word in words if word not in known})
+    tokenizer, known, mark = _tokenizer(path)
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    new = [word for word in distinct if word not in known]
     if len(known) + len(new) > KNOWN_WORDS:
         known.clear()
-        new = list({word for words in split for word in words})
-    for low in range(0, len(new), 10_000):
-        some = new[low : low + 10_000]
-        for word, encoding in zip(some, tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+        new = distinct
+    for low in range(0, len(new), JOINED_WORDS):
+        some = new[low : low + JOINED_WORDS]
+        known.update(zip(some, _encode_words(tokenizer, some, mark)))
+    held = list(map(known.__getitem__, distinct))
+    sizes = np.fromiter(map(len, held), np.int64, len(held)) // 4
+    ids, places = np.frombuffer(b"".join(held), "<u4"), words.indices.to_numpy()
+    ends = np.concatenate(([0], np.cumsum(sizes[places])))
+    shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+    data = ids[np.arange(ends[-1]) + np.repeat(shift, sizes[places])].tobytes()
+    cuts = (4 * ends[split.offsets.to_numpy() - split.offsets[0].as_py()]).tolist()
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def _shards(path: str, end_id: int):
@@ -143,9 +174,9 @@ def _shards(path: str, end_id: int):
         part = shard = size = 0
         ids, texts = [], []
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                some = batch.slice(low, 500)
-                for doc_id, part, text in zip(some.column(0).to_pylist(), some.column(2).to_pylist(), encode_texts(some.column(1).to_pylist(), path)):
+            for low, high in blocks(utf8(batch.column(1))[1], TEXT_BYTES):
+                some = batch.slice(low, high - low)
+                for doc_id, part, text in zip(some.column(0).to_pylist(), some.column(2).to_pylist(), encode_texts(some.column(1), path)):
                     ids.append(doc_id)
                     texts.append(text + end)
                     size += len(text) // 4 + 1

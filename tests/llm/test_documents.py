@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import fingerprints, language_model, near_duplicates, repeated_passages, source_mixing, token_files, token_lengths, toxicity
@@ -207,8 +208,6 @@ def test_toxicity_catches_unseen_misspellings():
 
     texts = [text(rng.choice(insult) if i % 2 else None) for i in range(400)]
     model = toxicity.fit_toxicity(texts, [i % 2 for i in range(400)])
-    import pyarrow as pa
-
     new = [text("grumblefinks" if i % 2 else None) for i in range(200)]
     right = (toxicity.score_texts(model, pa.array(new)) >= toxicity.THRESHOLD) == (np.arange(200) % 2 == 1)
     assert right.mean() >= 0.9
@@ -228,8 +227,6 @@ def test_toxicity_learns_from_the_end_of_long_texts(spark):
     assert min(x.find("grumblefink") for _, x, bad in made if bad) > 20_000
     rows = spark.createDataFrame(made, "doc_id long, text string, toxic int")
     model = toxicity.learn_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
-    import pyarrow as pa
-
     score = toxicity.score_texts(model, pa.array([text(4000, i % 2) for i in range(100)]))
     assert score[1::2].min() > score[::2].max()
 
@@ -316,6 +313,20 @@ def test_token_files_round_trip(spark, docs, empty, rows):
     assert token_files.read_token_files(spark, folder).collect() == []
 
 
+def test_words_encoded_together_keep_their_own_ids(monkeypatch):
+    """Also next to the mark that stands between them (texts are made up), and
+    when known words are forgotten between two texts."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["", " one  two\x0bthree. ", f"one{token_files.MARK} {token_files.MARK} four", "It's 12\u0301 \u03a3\u03b1\u03c2 <|endoftext|>", " "]
+    tokenizer = Tokenizer.from_file(path)
+    right = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 4)
+    assert token_files.encode_texts(pa.array(texts), path) == right
+    assert [token_files.encode_texts(pa.array([text]), path)[0] for text in texts] == right
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(0).integers(0, 300, 3000)
     matrix = token_files.WaveletMatrix.build(ids)
