@@ -296,6 +296,16 @@ def test_document_scores_see_two_words_of_context(spark, scratch):
     assert all(r.log_score == pytest.approx(math.log(2 / 15)) for r in language_model.document_scores(spark, scratch).collect())
 
 
+def test_counted_n_grams_travel_in_few_bytes():
+    for values in ([], [0], [1, 255], [256, 0, 1], [1 << 62, 5]):
+        assert language_model._unpacked(language_model._packed(np.array(values, np.int64))).tolist() == values
+    rng = random.Random(3)
+    text = " ".join(str(rng.randrange(1 << 30)) for _ in range(200_000))
+    block = pa.table({"doc_id": [1], "text": [text], "block": [0]})
+    sent = language_model._counted(3, 2)(block)
+    assert sum(len(plane) for name in ("grams", "counts") for planes in sent[name].to_pylist() for plane in planes) < 6 * 600_000
+
+
 def test_token_files_round_trip(spark, docs, empty, rows):
     from tokenizers import Tokenizer
 
